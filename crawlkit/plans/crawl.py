@@ -266,3 +266,135 @@ __all__ = [
     "multi_round_upsert", "snapshot_partitioned_write", "upsert_action_counts", "url_key_derivation",
     "url_validation", "sha256_hex",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Python's whitespace set as an RE2 class (same characters as the Spark rule).
+_WS_RE2 = r"[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+_REASON_SQL = f"""CASE WHEN url IS NULL THEN 'null'
+         WHEN length(url) > 2048 THEN 'too_long'
+         WHEN regexp_matches(url, '{_WS_RE2}') THEN 'whitespace'
+         WHEN NOT regexp_matches(url, '^(?i)https?://') THEN 'scheme'
+         WHEN regexp_extract(url, '^(?i)https?://([^/?#:]*)', 1) = '' THEN 'no_host' END"""
+
+# Distinct crawl records with a valid URL, keyed by the URL-key rule.
+_KEYED_RECORDS_SQL = f"""
+recs AS (SELECT DISTINCT * FROM crawl_records),
+valid AS (SELECT * FROM recs WHERE ({_REASON_SQL}) IS NULL),
+k1 AS (SELECT *, regexp_replace(url, '#.*$', '') AS _u FROM valid),
+k2 AS (SELECT *, lower(regexp_extract(_u, '^([A-Za-z][A-Za-z0-9+.-]*)://', 1)) AS _scheme,
+              regexp_extract(_u, '^[A-Za-z][A-Za-z0-9+.-]*://(.*)$', 1) AS _rest FROM k1),
+k3 AS (SELECT *, lower(regexp_extract(_rest, '^([^/?]*)', 1)) AS _auth0,
+              regexp_extract(_rest, '^[^/?]*(.*)$', 1) AS _pq FROM k2),
+k4 AS (SELECT *,
+         CASE WHEN _scheme = 'http' AND suffix(_auth0, ':80') THEN regexp_replace(_auth0, ':80$', '')
+              WHEN _scheme = 'https' AND suffix(_auth0, ':443') THEN regexp_replace(_auth0, ':443$', '')
+              ELSE _auth0 END AS _auth,
+         regexp_extract(_pq, '^([^?]*)', 1) AS _path0,
+         strpos(_pq, '?') > 0 AS _hasq,
+         list_sort(list_filter(string_split(regexp_extract(_pq, '^[^?]*\\?(.*)$', 1), '&'),
+                               lambda x: x <> '' AND NOT starts_with(lower(x), 'utm_'))) AS _params
+       FROM k3),
+keyed AS (SELECT *,
+         _scheme || '://' || _auth || CASE WHEN _path0 = '' THEN '/' ELSE _path0 END
+           || CASE WHEN _hasq AND len(_params) > 0 THEN '?' || array_to_string(_params, '&') ELSE '' END AS url_key,
+         regexp_replace(_auth, ':[^:@\\]]*$', '') AS host,
+         sha256(body) AS content_hash
+       FROM k4)"""
+
+URL_VALIDATION_SQL = f"""
+WITH r AS (SELECT DISTINCT record_id, url FROM crawl_records)
+SELECT record_id, url, reason IS NULL AS valid, reason AS reject_reason
+FROM (SELECT record_id, url, {_REASON_SQL} AS reason FROM r)
+"""
+
+URL_KEY_DERIVATION_SQL = f"""
+WITH {_KEYED_RECORDS_SQL}
+SELECT record_id, url_key, host FROM keyed
+"""
+
+_NEWEST = "fetched_at DESC NULLS LAST, content_hash DESC NULLS LAST, url DESC NULLS LAST, record_id DESC NULLS LAST"
+
+CRAWL_DEDUP_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY {_NEWEST}) AS rn,
+                  count(*) OVER (PARTITION BY url_key) AS fetches FROM keyed)
+SELECT url_key, record_id, fetched_at, content_hash, fetches FROM ranked WHERE rn = 1
+"""
+
+_MERGED_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+inc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY {_NEWEST}) AS rn FROM keyed)
+        WHERE rn = 1),
+ex AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY {_NEWEST}) AS rn
+                      FROM curated_pages WHERE url_key IS NOT NULL) WHERE rn = 1),
+j AS (
+  SELECT coalesce(i.url_key, e.url_key) AS url_key,
+    CASE WHEN e.url_key IS NULL THEN 'inserted'
+         WHEN i.url_key IS NULL THEN 'retained'
+         WHEN i.fetched_at <= e.fetched_at THEN 'stale'
+         WHEN i.content_hash IS DISTINCT FROM e.content_hash THEN 'updated'
+         ELSE 'refreshed' END AS action,
+    i.host AS i_host, e.host AS e_host, i.record_id AS i_record_id, e.record_id AS e_record_id,
+    i.fetched_at AS i_fetched_at, e.fetched_at AS e_fetched_at,
+    i.content_hash AS i_content_hash, e.content_hash AS e_content_hash
+  FROM inc i FULL OUTER JOIN ex e ON i.url_key = e.url_key),
+merged AS (
+  SELECT url_key, action,
+    CASE WHEN action IN ('inserted', 'updated', 'refreshed') THEN i_host ELSE e_host END AS host,
+    CASE WHEN action IN ('inserted', 'updated', 'refreshed') THEN i_record_id ELSE e_record_id END AS record_id,
+    CASE WHEN action IN ('inserted', 'updated', 'refreshed') THEN i_fetched_at ELSE e_fetched_at END AS fetched_at,
+    CASE WHEN action IN ('inserted', 'updated', 'refreshed') THEN i_content_hash ELSE e_content_hash END
+      AS content_hash
+  FROM j)"""
+
+CRAWL_UPSERT_SQL = f"""{_MERGED_SQL}
+SELECT url_key, host, action, record_id, fetched_at, content_hash FROM merged
+"""
+
+UPSERT_ACTION_COUNTS_SQL = f"""{_MERGED_SQL}
+SELECT host, action, count(*)::BIGINT AS n FROM merged GROUP BY host, action
+"""
+
+SNAPSHOT_PARTITIONED_WRITE_SQL = f"""{_MERGED_SQL}
+SELECT url_key, host, fetched_at, content_hash, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date
+FROM merged
+"""
+
+CONTENT_DUPLICATES_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY {_NEWEST}) AS rn FROM keyed)
+         WHERE rn = 1 AND content_hash IS NOT NULL),
+g AS (SELECT content_hash, min(url_key) AS kept_url_key, count(*)::BIGINT AS group_size FROM best
+      GROUP BY content_hash HAVING count(*) >= 2)
+SELECT b.url_key, b.content_hash, g.kept_url_key, g.group_size
+FROM best b JOIN g USING (content_hash) WHERE b.url_key <> g.kept_url_key
+"""
+
+FETCH_STATUS_BY_HOST_SQL = f"""
+WITH {_KEYED_RECORDS_SQL}
+SELECT host,
+  CASE WHEN status IS NULL THEN 'none' WHEN status BETWEEN 200 AND 299 THEN '2xx'
+       WHEN status BETWEEN 300 AND 399 THEN '3xx' WHEN status BETWEEN 400 AND 499 THEN '4xx'
+       WHEN status BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class,
+  count(*)::BIGINT AS fetches, sum(coalesce(octet_length(encode(body)), 0))::BIGINT AS bytes
+FROM keyed GROUP BY ALL
+"""
+
+CRAWL_ROUND_SUMMARY_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+raw AS (SELECT round_id, count(*) AS n FROM crawl_records GROUP BY round_id),
+d AS (SELECT *, ({_REASON_SQL}) IS NOT NULL AS rej FROM recs),
+per AS (SELECT round_id, count(*) AS records, count(*) FILTER (WHERE rej) AS rejected,
+               count(*) FILTER (WHERE fetched_at < TIMESTAMPTZ '2024-03-01 00:00:00+00' + (round_id - 1) * INTERVAL 1 DAY)
+                 AS late,
+               coalesce(sum(octet_length(encode(body))), 0) AS bytes
+        FROM d GROUP BY round_id),
+h AS (SELECT round_id, count(DISTINCT host) AS hosts FROM keyed GROUP BY round_id)
+SELECT raw.round_id, raw.n::BIGINT AS rows, per.records::BIGINT AS records, (raw.n - per.records)::BIGINT AS redelivered,
+       per.rejected::BIGINT AS rejected, per.late::BIGINT AS late, coalesce(h.hosts, 0)::BIGINT AS hosts,
+       per.bytes::BIGINT AS bytes
+FROM raw JOIN per USING (round_id) LEFT JOIN h USING (round_id)
+"""

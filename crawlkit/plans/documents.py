@@ -100,3 +100,12 @@ def snapshot_json_load(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_json_records(spark, f"{out}/responses", "items", NODE_ITEM_DDL, key="snapshot_id")
     return rows.select("snapshot_id", "item", F.col("metadata.name").alias("name"),
                        F.col("status.conditions").alias("conditions"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TEXT_LINES_SQL = """
+WITH t AS (SELECT doc_id, string_split(replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10))
+                  AS ls FROM markdown_docs)
+SELECT doc_id, unnest(range(1, len(ls) + 1))::INTEGER AS line_no, unnest(ls) AS line FROM t
+"""

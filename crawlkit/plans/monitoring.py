@@ -104,3 +104,129 @@ def latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
     events = monitor.distinct_events(_events(spark, base_dir))
     top = monitor.latest_events(events, 20)
     return top.select(F.col("rank").cast("int"), "event_id", "ts", "cluster", "node", "kind", "exit_code")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EXITS_SQL = """
+ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _rn
+                      FROM monitor_events) WHERE _rn = 1),
+exits AS (SELECT * FROM ev WHERE kind = 'pod_exit'),
+abuse AS (SELECT * FROM exits WHERE exit_code = 2)"""
+
+EXIT_CLASSIFICATION_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT event_id, cluster, node, exit_code,
+  CASE exit_code WHEN 0 THEN 'success' WHEN 1 THEN 'failure' WHEN 2 THEN 'ip_abuse' WHEN 137 THEN 'oom'
+       ELSE 'unknown' END AS meaning,
+  CASE exit_code WHEN 0 THEN 'none' WHEN 1 THEN 'log_error' WHEN 2 THEN 'taint_node'
+       WHEN 137 THEN 'investigate_memory' ELSE 'none' END AS action
+FROM exits
+"""
+
+PODS_PROCESSED_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT cluster, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end, exit_code, count(*)::BIGINT AS pods
+FROM exits GROUP BY ALL
+"""
+
+ABUSE_DETECTIONS_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT cluster, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end, count(*)::BIGINT AS detections
+FROM abuse GROUP BY ALL
+"""
+
+TAINTED_NODES_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT cluster, node, arg_min(node_ip, (ts, event_id)) AS node_ip, min(ts) AS tainted_at, max(ts) AS last_at,
+       count(*)::BIGINT AS detections
+FROM abuse GROUP BY cluster, node
+"""
+
+_TAINT_GRID_SQL = f"""
+WITH {_EXITS_SQL},
+t AS (SELECT cluster, node, min(ts) AS tainted_at FROM abuse GROUP BY ALL),
+n AS (SELECT cluster, count(DISTINCT node) AS nodes FROM exits GROUP BY cluster),
+g AS (SELECT cluster, nodes, unnest(generate_series(TIMESTAMPTZ '2024-03-01 00:05:00+00',
+                                                     TIMESTAMPTZ '2024-03-08 00:00:00+00', INTERVAL 5 MINUTE))
+             AS window_end FROM n),
+share AS (SELECT g.cluster, g.window_end,
+                 (SELECT count(*) FROM t WHERE t.cluster = g.cluster AND t.tainted_at < g.window_end)::BIGINT AS tainted,
+                 g.nodes::BIGINT AS nodes FROM g)"""
+
+TAINTED_SHARE_SQL = f"""{_TAINT_GRID_SQL}
+SELECT cluster, window_end, tainted, nodes, 100.0 * tainted / nodes AS pct FROM share
+"""
+
+_GAPS_SQL = f"""
+hb AS (SELECT DISTINCT cluster, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start FROM ev WHERE kind = 'heartbeat'),
+conf AS (SELECT DISTINCT name AS cluster FROM clusters),
+grid AS (SELECT cluster, unnest(generate_series(TIMESTAMPTZ '2024-03-01 00:00:00+00',
+                                                TIMESTAMPTZ '2024-03-07 23:50:00+00', INTERVAL 10 MINUTE))
+                AS window_start FROM conf),
+gaps AS (SELECT g.cluster, g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end
+         FROM grid g ANTI JOIN hb USING (cluster, window_start))"""
+
+HEARTBEAT_GAPS_SQL = f"""
+WITH {_EXITS_SQL}, {_GAPS_SQL}
+SELECT cluster, window_start, window_end FROM gaps
+"""
+
+ALARM_EVALUATION_SQL = f"""{_TAINT_GRID_SQL}, {_GAPS_SQL},
+det AS (SELECT cluster, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, count(*) AS detections
+        FROM abuse GROUP BY ALL)
+SELECT 'monitor-down' AS alarm, cluster, window_start, window_end, 0.0::DOUBLE AS value FROM gaps
+UNION ALL
+SELECT 'high-ip-abuse-rate', cluster, window_start, window_start + INTERVAL 10 MINUTE, detections::DOUBLE
+FROM det WHERE detections > 10
+UNION ALL
+SELECT 'too-many-tainted-nodes', cluster, window_end - INTERVAL 5 MINUTE, window_end, 100.0 * tainted / nodes
+FROM share WHERE 100.0 * tainted / nodes > 50
+"""
+
+DAILY_TREND_SQL = f"""
+WITH {_EXITS_SQL},
+t AS (SELECT cluster, node, min(ts) AS tainted_at FROM abuse GROUP BY ALL),
+c AS (SELECT DISTINCT cluster FROM exits),
+days AS (SELECT cluster, CAST(unnest(generate_series(DATE '2024-02-07', DATE '2024-03-07', INTERVAL 1 DAY)) AS DATE)
+                AS day FROM c),
+agg AS (SELECT d.cluster, d.day,
+          (SELECT count(*) FROM abuse a WHERE a.cluster = d.cluster AND CAST(timezone('UTC', a.ts) AS DATE) = d.day)
+            AS detections,
+          (SELECT count(*) FROM t WHERE t.cluster = d.cluster AND CAST(timezone('UTC', t.tainted_at) AS DATE) = d.day)
+            AS new_tainted,
+          (SELECT count(*) FROM t WHERE t.cluster = d.cluster AND CAST(timezone('UTC', t.tainted_at) AS DATE) <= d.day)
+            AS tainted_total
+        FROM days d)
+SELECT cluster, day, detections::BIGINT AS detections, new_tainted::BIGINT AS new_tainted,
+       tainted_total::BIGINT AS tainted_total,
+       (detections - lag(detections) OVER (PARTITION BY cluster ORDER BY day))::BIGINT AS change
+FROM agg
+"""
+
+STAGE_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT *, upper(status) AS s FROM stage_runs)
+SELECT run_id, stage, count(*) FILTER (WHERE s = 'RUNNING')::BIGINT AS attempts,
+       min(ts) AS started_at, max(ts) AS ended_at,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS duration_seconds,
+       arg_max(s, (ts, s <> 'RUNNING', s)) AS final_status,
+       sum(usage) AS usage_total,
+       arg_max(error, (ts, error)) FILTER (WHERE s = 'FAILED') AS last_error
+FROM r GROUP BY run_id, stage
+"""
+
+BLOCKED_IPS_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT node_ip, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS detections,
+       count(DISTINCT (cluster, node))::BIGINT AS nodes
+FROM abuse WHERE node_ip IS NOT NULL GROUP BY node_ip
+"""
+
+LATEST_EVENTS_SQL = f"""
+WITH {_EXITS_SQL}
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY ts DESC, event_id DESC))::INTEGER AS rank, event_id, ts, cluster, node, kind,
+         exit_code FROM ev) WHERE rank <= 20
+"""

@@ -284,3 +284,51 @@ __all__ = [
     "sitemap_entries", "sitemap_fetch_targets", "sitemap_seed_generation", "sitemap_stage", "structured_data",
     "url_prioritization", "wordpress_api_targets", "wordpress_posts", "wordpress_sites", "wordpress_stage",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Hosts of valid fetches (the URL-key rule's host), over distinct records.
+_HOSTS_SQL = """
+recs AS (SELECT DISTINCT record_id, url, stage, status, body, is_hidden FROM crawl_records),
+valid AS (SELECT * FROM recs WHERE url IS NOT NULL AND length(url) <= 2048
+          AND NOT regexp_matches(url, '[\\t\\n\\x0B\\x0C\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]')
+          AND regexp_matches(url, '^(?i)https?://') AND regexp_extract(url, '^(?i)https?://([^/?#:]*)', 1) <> ''),
+hosted AS (SELECT *, regexp_replace(
+             CASE WHEN lower(regexp_extract(url, '^([A-Za-z]+)://', 1)) = 'http'
+                    THEN regexp_replace(lower(regexp_extract(regexp_replace(url, '#.*$', ''), '^[A-Za-z]+://([^/?]*)', 1)), ':80$', '')
+                  ELSE regexp_replace(lower(regexp_extract(regexp_replace(url, '#.*$', ''), '^[A-Za-z]+://([^/?]*)', 1)), ':443$', '')
+             END, ':[^:@\\]]*$', '') AS host FROM valid)"""
+
+DOMAIN_FILTER_SQL = f"""
+WITH {_HOSTS_SQL}
+SELECT host,
+  NOT regexp_matches(host, 'casino|pills|bets')
+  AND (host = 'example' OR suffix(host, '.example') OR host = 'test' OR suffix(host, '.test')) AS allowed
+FROM (SELECT DISTINCT host FROM hosted)
+"""
+
+HIDDEN_SPLIT_SQL = """
+SELECT DISTINCT record_id, CASE WHEN is_hidden THEN 'hidden' ELSE 'visible' END AS route FROM crawl_records
+"""
+
+_WP_SITES_SQL = f"""
+WITH {_HOSTS_SQL},
+pages AS (SELECT host, lower(body) AS b FROM hosted WHERE stage IN ('dom', 'urls') AND status = 200 AND body IS NOT NULL),
+sites AS (SELECT host, count(*)::BIGINT AS pages,
+            count(*) FILTER (WHERE contains(b, '/wp-content/') OR contains(b, '/wp-includes/') OR contains(b, '/wp-json/')
+              OR regexp_matches(b, '<meta\\b[^>]*\\bname\\s*=\\s*["'']?generator\\b[^>]*\\bcontent\\s*=\\s*["'']?wordpress')
+              OR regexp_matches(b, '<meta\\b[^>]*\\bcontent\\s*=\\s*["'']?wordpress[^>]*\\bname\\s*=\\s*["'']?generator\\b'))::BIGINT
+              AS marked_pages
+          FROM pages GROUP BY host)"""
+
+WORDPRESS_SITES_SQL = f"""{_WP_SITES_SQL}
+SELECT host, pages, marked_pages, marked_pages > 0 AS is_wordpress FROM sites
+"""
+
+WORDPRESS_API_TARGETS_SQL = f"""{_WP_SITES_SQL}
+SELECT host, resource, page::INTEGER AS page,
+       'https://' || host || '/wp-json/wp/v2/' || resource || '?per_page=10&page=' || page AS url
+FROM sites, (SELECT unnest(['posts', 'pages']) AS resource), (SELECT unnest(range(1, 4)) AS page)
+WHERE marked_pages > 0
+"""
