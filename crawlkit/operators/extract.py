@@ -177,7 +177,7 @@ def parse_robots(files: DataFrame) -> DataFrame:
     keyed = files.filter((F.col("status") == 200) & F.col("body").isNotNull()).filter(
         reject_reason(F.col("url")).isNull())
     keyed = keyed.filter(key_path(url_key(F.col("url"))) == "/robots.txt")
-    text = F.regexp_replace(F.decode(F.col("body"), "UTF-8"), r"^\x{FEFF}", "")
+    text = F.regexp_replace(F.col("body").cast("string"), r"^\x{FEFF}", "")
     lines = keyed.select("file_id", F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"))
     lines = lines.select(
         "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),

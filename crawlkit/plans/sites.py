@@ -55,9 +55,10 @@ def _urlset_candidates(files: DataFrame) -> DataFrame:
 
 
 def robots_allowed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allowed verdict for every distinct URL key discovered in sitemaps."""
+    """Allowed verdict for every distinct URL key discovered in sitemaps (pages and child sitemaps)."""
     files = _files(spark, base_dir)
-    urls = _urlset_candidates(files)
+    entries = extract.sitemap_entries(files).filter(reject_reason(F.col("loc")).isNull())
+    urls = entries.select(url_key(F.col("loc")).alias("url_key"))
     return extract.apply_robots(urls, files, extract.parse_robots(files))
 
 

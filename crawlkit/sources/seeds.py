@@ -34,7 +34,8 @@ def read_seeds(spark: SparkSession, path: str) -> DataFrame:
     """Read seed CSV files with the declared schema; malformed lines are kept and flagged.
 
     Returns ``url, host, priority, lastmod, is_hidden, malformed``; a line that
-    does not fit the schema has null fields and ``malformed`` true.
+    does not fit the schema has null fields and ``malformed`` true.  Spark refuses a query that reads
+    nothing but the corrupt-record column, so cache the result before filtering on ``malformed`` alone.
     """
     configure(spark)
     schema = StructType(StructType.fromDDL(SEED_DDL).fields + [StructField("_corrupt", StringType())])
