@@ -11,6 +11,7 @@ DataFrame code.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -81,17 +82,9 @@ def with_parsed_columns(df: DataFrame, inputs: Sequence[str], new_ddl: str,
     return df.mapInArrow(run, out_schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a narrow input before costly per-row Python work.
-
-    Large inputs already arrive in many splits and are left alone; a table
-    stored as one row group would otherwise be parsed by a single task.
-    """
-    spark = df.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, 1)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def python_parallelism(spark) -> int:
+    """Partition count for shuffles that feed per-row Python work: the shuffle setting, at least the cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, 1)
 
 
 # ---------------------------------------------------------------- sitemap files
@@ -109,33 +102,51 @@ def decompress_bodies(df: DataFrame, col: str = "body") -> DataFrame:
     output bounded at 50 MB (``too_large``); cut-off or invalid streams give
     ``corrupt``.  Other bodies pass through unchanged.
     """
-    return with_parsed_columns(spread(df), [col], "compressed boolean, error string, data binary", _unpack)
+    return with_parsed_columns(df, [col], "compressed boolean, error string, data binary", _unpack)
 
 
-def _sitemap(data: bytes | None) -> tuple:
-    kind, entries, error = parsers.parse_sitemap(data)
-    return kind, entries, error
+def _digest(body: bytes | None) -> tuple:
+    compressed, error, data = parsers.unpack_body(body)
+    if error is not None or data is None:
+        return compressed, error, None, None
+    return compressed, None, len(data), hashlib.sha256(data).hexdigest()
 
 
-_ENTRY_DDL = (
-    "sitemap_kind string, entries array<struct<position:int,loc:string,lastmod:timestamp,"
-    "changefreq:string,priority:double>>, parse_error string"
-)
+def unpack_digests(df: DataFrame, col: str = "body") -> DataFrame:
+    """Add ``compressed``, ``error``, ``n_bytes`` and ``sha256`` of the unpacked body.
 
+    The unpacked bytes stay inside the Python task; only their size and hash
+    come back, so a 50 MB sitemap never crosses into the JVM.
+    """
+    return with_parsed_columns(df, [col], "compressed boolean, error string, n_bytes bigint, sha256 string", _digest)
 
-def parse_sitemap_documents(unpacked: DataFrame, data_col: str = "data") -> DataFrame:
-    """Parse unpacked sitemap bytes: adds ``sitemap_kind``, ``entries`` and ``parse_error``."""
-    return with_parsed_columns(unpacked, [data_col], _ENTRY_DDL, _sitemap)
 
+def _document(body: bytes | None) -> tuple:
+    compressed, error, data = parsers.unpack_body(body)
+    if error is not None:
+        return compressed, error, None, [], None
+    kind, entries, parse_error = parsers.parse_sitemap(data)
+    return compressed, None, kind, entries, parse_error
 
-def sitemap_entries(files: DataFrame) -> DataFrame:
-    """One row per sitemap entry: ``file_id, position, kind, loc, lastmod, changefreq, priority``.
 
-    Files that fail to unpack or are not well-formed ``urlset`` or
-    ``sitemapindex`` documents yield no rows.
+_DOCUMENT_DDL = (
+    "compressed boolean, error string, sitemap_kind string, entries array<struct<position:int,loc:string,"
+    "lastmod:timestamp,changefreq:string,priority:double>>, parse_error string"
+)
+
+
+def sitemap_documents(files: DataFrame) -> DataFrame:
+    """One row per site file with a body: unpack error, document kind, entries and parse error.
+
+    Unpacking and parsing happen in one Arrow pass over the bodies.
     """
-    parsed = sitemap_documents(files)
-    ok = parsed.filter(F.col("sitemap_kind").isNotNull())
+    rows = files.filter(F.col("body").isNotNull()).select("file_id", "url", "is_hidden", "body")
+    return with_parsed_columns(rows, ["body"], _DOCUMENT_DDL, _document).drop("body")
+
+
+def entries_of(documents: DataFrame) -> DataFrame:
+    """Sitemap entries of parsed documents: ``file_id, position, kind, loc, lastmod, changefreq, priority``."""
+    ok = documents.filter(F.col("sitemap_kind").isNotNull())
     return ok.select("file_id", F.col("sitemap_kind").alias("kind"), F.explode("entries").alias("e")).select(
         "file_id", F.col("e.position").alias("position"), "kind", F.col("e.loc").alias("loc"),
         F.col("e.lastmod").alias("lastmod"), F.col("e.changefreq").alias("changefreq"),
@@ -143,24 +154,15 @@ def sitemap_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def sitemap_documents(files: DataFrame) -> DataFrame:
-    """Unpacked and parsed site files with a non-null body (one row per file)."""
-    rows = files.filter(F.col("body").isNotNull()).select("file_id", "url", "is_hidden", "body")
-    unpacked = decompress_bodies(rows).drop("body")
-    ok = unpacked.filter(F.col("error").isNull())
-    parsed = parse_sitemap_documents(ok).drop("data")
-    return parsed
+def sitemap_entries(files: DataFrame) -> DataFrame:
+    """One row per sitemap entry; files that fail to unpack or are not sitemaps yield no rows."""
+    return entries_of(sitemap_documents(files))
 
 
-def sitemap_errors(files: DataFrame) -> DataFrame:
-    """Per-file errors of the sitemap stage: unpack failures and documents that are not sitemaps."""
-    rows = files.filter(F.col("body").isNotNull()).select("file_id", "url", "body")
-    unpacked = decompress_bodies(rows).drop("body")
-    parsed = parse_sitemap_documents(unpacked.filter(F.col("error").isNull())).drop("data", "entries")
-    unpack_err = unpacked.filter(F.col("error").isNotNull()).select("file_id", "url", F.col("error"))
-    parse_err = parsed.filter(F.col("parse_error").isNotNull()).select(
-        "file_id", "url", F.col("parse_error").alias("error"))
-    return unpack_err.unionByName(parse_err)
+def errors_of(documents: DataFrame) -> DataFrame:
+    """Per-file errors: unpack failures, and documents that are not well-formed sitemaps."""
+    err = F.coalesce(F.col("error"), F.col("parse_error"))
+    return documents.filter(err.isNotNull()).select("file_id", "url", err.alias("error"))
 
 
 # ---------------------------------------------------------------- robots.txt
@@ -241,11 +243,12 @@ def apply_robots(urls: DataFrame, files: DataFrame, rules: DataFrame, agent: str
     ).filter(F.col("value") != "").select("file_id", "directive", "value")
     chosen = chosen.withColumn("_re", _robots_regex(F.col("value"))).withColumn("_len", F.length("value"))
     with_file = targets.join(latest, "host", "left")
-    candidates = with_file.filter(F.col("status") == 200).join(chosen, "file_id").filter(
-        F.expr("target RLIKE _re"))
-    best = candidates.groupBy("url_key").agg(
-        F.max(F.struct("_len", (F.col("directive") == "allow").alias("_allow"), "value")).alias("_w"))
-    out = with_file.join(best, "url_key", "left")
+    matched = with_file.join(chosen.withColumnRenamed("file_id", "_rule_file"),
+                             (F.col("file_id") == F.col("_rule_file")) & (F.col("status") == 200)
+                             & F.expr("target RLIKE _re"), "left")
+    best = matched.groupBy("url_key", "host", "file_id", "status").agg(
+        F.max(F.when(F.col("_rule_file").isNotNull(),
+                     F.struct("_len", (F.col("directive") == "allow").alias("_allow"), "value"))).alias("_w"))
     allowed = (
         F.when(F.col("file_id").isNull(), F.lit(True))
         .when(F.col("status").isNull() | (F.col("status") >= 500), F.lit(False))
@@ -254,7 +257,7 @@ def apply_robots(urls: DataFrame, files: DataFrame, rules: DataFrame, agent: str
         .otherwise(F.lit(True))
     )
     rule = F.when(F.col("status") == 200, F.col("_w.value"))
-    return out.select("url_key", "host", allowed.alias("allowed"), rule.alias("rule"))
+    return best.select("url_key", "host", allowed.alias("allowed"), rule.alias("rule"))
 
 
 # ---------------------------------------------------------------- WordPress
@@ -307,7 +310,7 @@ def _posts(body: str | None) -> tuple:
 
 def parse_wordpress_responses(responses: DataFrame, col: str = "body") -> DataFrame:
     """Add ``posts`` (parsed array items) and ``posts_error`` (why a body is not a post array)."""
-    return with_parsed_columns(spread(responses), [col], _POSTS_DDL, _posts)
+    return with_parsed_columns(responses, [col], _POSTS_DDL, _posts)
 
 
 def parse_wordpress_posts(responses: DataFrame, col: str = "body") -> DataFrame:
@@ -347,7 +350,7 @@ def extract_pages(pages: DataFrame, body: str = "body", key: str = "url_key", ho
     Links resolve against ``key`` (null key: no links).  Malformed HTML never
     fails: the parser closes elements implicitly and reports its own errors.
     """
-    return with_parsed_columns(spread(pages), [body, key, host], _PAGE_DDL, _page)
+    return with_parsed_columns(pages, [body, key, host], _PAGE_DDL, _page)
 
 
 def page_content(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.functions import parsers
-from crawlkit.operators.extract import spread, with_parsed_columns
+from crawlkit.operators.extract import with_parsed_columns
 
 _FLAT_DDL = "leaves array<struct<item:int,path:string,json_type:string,value:string>>"
 
@@ -22,7 +22,7 @@ def flatten_json(df: DataFrame, col: str = "body", keys: tuple[str, ...] = ("rec
     as they are); arrays are leaves rendered as compact JSON; numbers keep the
     text they were written with.  Invalid or non-array bodies give no rows.
     """
-    parsed = with_parsed_columns(spread(df.select(*keys, col)), [col], _FLAT_DDL, _flatten)
+    parsed = with_parsed_columns(df.select(*keys, col), [col], _FLAT_DDL, _flatten)
     return parsed.select(*keys, F.explode("leaves").alias("l")).select(*keys, "l.*")
 
 

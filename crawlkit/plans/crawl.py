@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crawlkit import schemas
 from crawlkit.functions.text import sha256_hex
@@ -92,7 +93,13 @@ def incoming_batch(crawl: DataFrame) -> DataFrame:
     return curate.accepted_records(crawl)
 
 
-def merge_into_snapshot(spark: SparkSession, existing: DataFrame, incoming: DataFrame, out_dir: str) -> DataFrame:
+def _snapshot_schema() -> StructType:
+    """Curated columns plus the merge action each snapshot row records."""
+    return StructType(schemas.schema("curated_pages").fields + [StructField("merge_action", StringType())])
+
+
+def merge_into_snapshot(spark: SparkSession, existing: DataFrame, incoming: DataFrame, out_dir: str,
+                        host_metrics: bool = True) -> DataFrame:
     """Upsert ``incoming`` into ``existing`` and write the next snapshot into ``out_dir``.
 
     The snapshot holds every curated column plus ``merge_action``; readers of
@@ -102,8 +109,9 @@ def merge_into_snapshot(spark: SparkSession, existing: DataFrame, incoming: Data
     """
     merged = curate.upsert(existing, incoming)
     write_snapshot(merged.withColumnRenamed("action", "merge_action"), f"{out_dir}/snapshot")
-    snap = spark.read.parquet(f"{out_dir}/snapshot")
-    curate.merge_metrics(snap.withColumnRenamed("merge_action", "action")).write.parquet(f"{out_dir}/metrics")
+    snap = spark.read.schema(_snapshot_schema()).parquet(f"{out_dir}/snapshot")
+    if host_metrics:
+        curate.merge_metrics(snap.withColumnRenamed("merge_action", "action")).write.parquet(f"{out_dir}/metrics")
     return snap.withColumnRenamed("merge_action", "action")
 
 
@@ -114,28 +122,40 @@ def crawl_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return snap.select("url_key", "host", "action", "record_id", "fetched_at", "content_hash")
 
 
+# Columns a merge needs to decide actions; bodies are not among them.
+_DECISION_COLUMNS = ["url_key", *curate.NEWEST_FIRST, "host"]
+
+
 def upsert_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys per (host, action) of one merge of the crawl batch into the curated snapshot."""
-    merged = curate.upsert(_curated(spark, base_dir), incoming_batch(_crawl(spark, base_dir)))
-    return curate.merge_metrics(merged.select("host", "action"))
+    """Keys per (host, action) of one merge of the crawl batch into the curated snapshot.
+
+    Only the columns that decide an action take part, so page bodies are read
+    once for hashing and never shuffled.
+    """
+    existing = _curated(spark, base_dir).select(*_DECISION_COLUMNS)
+    incoming = incoming_batch(_crawl(spark, base_dir)).select(*_DECISION_COLUMNS)
+    return curate.merge_metrics(curate.upsert(existing, incoming).select("host", "action"))
 
 
 def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay each crawl round in order into the curated snapshot; counts per (round_id, action).
 
-    Each round reads the previous round's written snapshot, so lineage stays
-    one round deep however many rounds are replayed.
+    Accepted, keyed and hashed fetches are staged once, partitioned by round,
+    so each round reads only its own partition.  Each round merges into the
+    previous round's written snapshot, so lineage stays one round deep however
+    many rounds are replayed.
     """
     out = new_output_dir(spark, "multi_round_upsert")
-    crawl = _crawl(spark, base_dir)
-    rounds = sorted(r[0] for r in crawl.select("round_id").distinct().collect())
+    incoming_batch(_crawl(spark, base_dir)).write.partitionBy("round_id").parquet(f"{out}/incoming")
+    staged = spark.read.parquet(f"{out}/incoming")
+    rounds = sorted(r[0] for r in staged.select("round_id").distinct().collect())
     existing = _curated(spark, base_dir)
     counts = []
     for r in rounds:
-        incoming = incoming_batch(crawl.filter(F.col("round_id") == r))
-        snap = merge_into_snapshot(spark, existing, incoming, f"{out}/round={r}")
+        incoming = staged.filter(F.col("round_id") == r).select(*schemas.CURATED_COLUMNS)
+        snap = merge_into_snapshot(spark, existing, incoming, f"{out}/round={r}", host_metrics=False)
         counts.append(
-            spark.read.parquet(f"{out}/round={r}/metrics").groupBy("action").agg(F.sum("n").alias("n"))
+            snap.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(r).cast("int").alias("round_id"), "action", F.col("n").cast("long").alias("n"))
         )
         existing = snap.select(*schemas.CURATED_COLUMNS)

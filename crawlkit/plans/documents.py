@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.operators import curate, markdown, profile
+from crawlkit.operators.extract import python_parallelism
 from crawlkit.session import new_output_dir
 from crawlkit.sources.json_records import read_json_records, write_json_documents
 from crawlkit.sources.tables import read_table
@@ -74,7 +75,7 @@ def markdown_corpus_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     crawl = read_table(spark, base_dir, "crawl_records").select("record_id", "stage", "status", "body")
     rows = crawl.filter((F.col("stage") == "wp_api") & (F.col("status") == 200))
-    return curate.distinct_records(rows)
+    return curate.distinct_records(rows, python_parallelism(spark))
 
 
 def json_flatten(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,12 +30,7 @@ def _crawl(spark: SparkSession, base_dir: str) -> DataFrame:
 def sitemap_decompress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site file with a body: whether it was gzip, the unpack error, output size and SHA-256."""
     files = _files(spark, base_dir).filter(F.col("body").isNotNull()).select("file_id", "body")
-    out = extract.decompress_bodies(files).drop("body")
-    return out.select(
-        "file_id", "compressed", "error",
-        F.when(F.col("error").isNull(), F.length("data").cast("long")).alias("n_bytes"),
-        F.when(F.col("error").isNull(), F.sha2(F.col("data"), 256)).alias("sha256"),
-    )
+    return extract.unpack_digests(files).select("file_id", "compressed", "error", "n_bytes", "sha256")
 
 
 def sitemap_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,11 +82,11 @@ def sitemap_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sitemap stage: unpack, parse entries and robots files, mark URLs allowed; writes its tables."""
     out = new_output_dir(spark, "sitemap_stage")
     files = _files(spark, base_dir)
-    entries = extract.sitemap_entries(files)
-    entries.write.parquet(f"{out}/entries")
-    rules = extract.parse_robots(files)
-    rules.write.parquet(f"{out}/robots_rules")
-    extract.sitemap_errors(files).write.parquet(f"{out}/errors")
+    extract.sitemap_documents(files).write.parquet(f"{out}/documents")
+    documents = spark.read.parquet(f"{out}/documents")
+    extract.entries_of(documents).write.parquet(f"{out}/entries")
+    extract.errors_of(documents).write.parquet(f"{out}/errors")
+    extract.parse_robots(files).write.parquet(f"{out}/robots_rules")
     saved = spark.read.parquet(f"{out}/entries").filter(F.col("kind") == "urlset")
     saved = saved.filter(reject_reason(F.col("loc")).isNull()).withColumn("url_key", url_key(F.col("loc")))
     saved = saved.withColumn("host", key_host(F.col("url_key")))
@@ -165,7 +160,7 @@ def seed_files_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _dom_pages(crawl: DataFrame) -> DataFrame:
     rows = crawl.filter(F.col("stage").isin("dom", "urls") & (F.col("status") == 200) & F.col("body").isNotNull())
-    return curate.distinct_records(rows)
+    return curate.distinct_records(rows, extract.python_parallelism(crawl.sparkSession))
 
 
 def _wordpress_sites(crawl: DataFrame) -> DataFrame:
@@ -187,7 +182,7 @@ def wordpress_api_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _api_responses(crawl: DataFrame) -> DataFrame:
     rows = crawl.filter((F.col("stage") == "wp_api") & (F.col("status") == 200))
-    return curate.distinct_records(rows)
+    return curate.distinct_records(rows, extract.python_parallelism(crawl.sparkSession))
 
 
 def wordpress_posts(spark: SparkSession, base_dir: str) -> DataFrame:
