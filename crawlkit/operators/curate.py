@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crawlkit import schemas
 from crawlkit.functions.text import sha256_hex
 from crawlkit.functions.urls import key_host, reject_reason, url_key
+from crawlkit.session import shared_base
 
 NEWEST_FIRST = ["fetched_at", "content_hash", "url", "record_id"]
 
@@ -137,6 +138,7 @@ def dense_rank_global(df: DataFrame, col: str, rank_col: str) -> DataFrame:
     computed once.
     """
     spark = df.sparkSession
+    shared_base(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     vals = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
     ordered = vals.repartitionByRange(n, "_v").sortWithinPartitions("_v")

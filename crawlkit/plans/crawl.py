@@ -55,14 +55,16 @@ def ingest_batch(spark: SparkSession, batch_path: str, raw_store: str, quarantin
 
     Appends are idempotent: record ids already present in the store (or in the
     quarantine) are skipped, so re-running after a stop or on the same files
-    adds nothing twice.  Returns one row per distinct record of the batch.
+    adds nothing twice.  Only the store partitions of the batch's rounds are
+    read for that check.  Returns one row per distinct record of the batch.
     """
     batch = _ingest_rows(read_crawl(spark, batch_path))
     batch = batch.persist()
     accepted = batch.filter("accepted").select(*schemas.CRAWL_COLUMNS)
     rejected = batch.filter(~F.col("accepted")).select(*schemas.CRAWL_COLUMNS, "reject_reason")
     if _exists(spark, raw_store):
-        seen = read_crawl(spark, raw_store).select("record_id", "round_id")
+        rounds = [r[0] for r in batch.select("round_id").distinct().collect()]
+        seen = read_crawl(spark, raw_store).filter(F.col("round_id").isin(rounds)).select("record_id", "round_id")
         accepted = accepted.join(seen, ["record_id", "round_id"], "left_anti")
     if _exists(spark, quarantine):
         seen_q = spark.read.parquet(quarantine).select("record_id")

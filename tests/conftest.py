@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,7 +31,8 @@ def sf001(data_root: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    os.environ.setdefault("TZ", "UTC")
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     checkpoint = tempfile.mkdtemp(prefix="crawlkit-tests-")
     session = (
         SparkSession.builder.master("local[*]")
