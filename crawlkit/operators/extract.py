@@ -262,8 +262,8 @@ def apply_robots(urls: DataFrame, files: DataFrame, rules: DataFrame, agent: str
 
 # ---------------------------------------------------------------- WordPress
 
-_GENERATOR_A = r"<meta\b[^>]*\bname\s*=\s*[\"']?generator\b[^>]*\bcontent\s*=\s*[\"']?wordpress"
-_GENERATOR_B = r"<meta\b[^>]*\bcontent\s*=\s*[\"']?wordpress[^>]*\bname\s*=\s*[\"']?generator\b"
+_GENERATOR_A = r"<meta\b[^>]*\bname\s*=\s*[\"']?generator(?:[\"'\s/>])[^>]*\bcontent\s*=\s*[\"']?wordpress"
+_GENERATOR_B = r"<meta\b[^>]*\bcontent\s*=\s*[\"']?wordpress[^>]*\bname\s*=\s*[\"']?generator(?:[\"'\s/>])"
 
 
 def wordpress_marked(body: Column) -> Column:

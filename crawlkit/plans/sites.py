@@ -313,8 +313,8 @@ WITH {_HOSTS_SQL},
 pages AS (SELECT host, lower(body) AS b FROM hosted WHERE stage IN ('dom', 'urls') AND status = 200 AND body IS NOT NULL),
 sites AS (SELECT host, count(*)::BIGINT AS pages,
             count(*) FILTER (WHERE contains(b, '/wp-content/') OR contains(b, '/wp-includes/') OR contains(b, '/wp-json/')
-              OR regexp_matches(b, '<meta\\b[^>]*\\bname\\s*=\\s*["'']?generator\\b[^>]*\\bcontent\\s*=\\s*["'']?wordpress')
-              OR regexp_matches(b, '<meta\\b[^>]*\\bcontent\\s*=\\s*["'']?wordpress[^>]*\\bname\\s*=\\s*["'']?generator\\b'))::BIGINT
+              OR regexp_matches(b, '<meta\\b[^>]*\\bname\\s*=\\s*["'']?generator(?:["''\\s/>])[^>]*\\bcontent\\s*=\\s*["'']?wordpress')
+              OR regexp_matches(b, '<meta\\b[^>]*\\bcontent\\s*=\\s*["'']?wordpress[^>]*\\bname\\s*=\\s*["'']?generator(?:["''\\s/>])'))::BIGINT
               AS marked_pages
           FROM pages GROUP BY host)"""
 
