@@ -32,6 +32,9 @@ ROBOTS_AGENT = "frontierbot"
 
 WORDPRESS_RESOURCES = ["posts", "pages"]
 
+# Rows handed to a Python parser at a time inside one Arrow batch.
+SLICE_ROWS = 256
+
 # ---------------------------------------------------------------- Arrow plumbing
 
 
@@ -71,13 +74,16 @@ def with_parsed_columns(df: DataFrame, inputs: Sequence[str], new_ddl: str,
     names = list(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
-            results = [fn(*vals) for vals in zip(*cols)] if cols else []
-            arrays = list(batch.columns)
-            for j, field in enumerate(arrow_new):
-                arrays.append(_to_array([r[j] for r in results], field.type))
-            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(list(batch.schema) + list(arrow_new)))
+        for whole in batches:
+            # Slices bound the Python objects alive at once when bodies are large.
+            for start in range(0, max(whole.num_rows, 1), SLICE_ROWS):
+                batch = whole.slice(start, SLICE_ROWS)
+                cols = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names]
+                results = [fn(*vals) for vals in zip(*cols)] if cols else []
+                arrays = list(batch.columns)
+                for j, field in enumerate(arrow_new):
+                    arrays.append(_to_array([r[j] for r in results], field.type))
+                yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(list(batch.schema) + list(arrow_new)))
 
     return df.mapInArrow(run, out_schema)
 

@@ -89,10 +89,6 @@ def tainted_nodes(abuse: DataFrame) -> DataFrame:
     )
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    return F.unix_micros(ts) / F.lit(1_000_000)
-
-
 def grid(clusters: DataFrame, start: dt.datetime, end: dt.datetime, step_minutes: int,
          name: str = "grid_ts") -> DataFrame:
     """``clusters`` times every ``step_minutes`` point from ``start`` to ``end`` inclusive."""
@@ -237,9 +233,3 @@ def latest_events(events: DataFrame, n: int = 20) -> DataFrame:
     top = events.orderBy(F.col("ts").desc(), F.col("event_id").desc()).limit(n)
     w = Window.orderBy(F.col("ts").desc(), F.col("event_id").desc())
     return top.withColumn("rank", F.row_number().over(w))
-
-
-def latest_per_group(df: DataFrame, by: list[str], order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows per group in ``order``; Spark limits each group before the shuffle."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")

@@ -332,6 +332,14 @@ SELECT record_id, url, reason IS NULL AS valid, reason AS reject_reason
 FROM (SELECT record_id, url, {_REASON_SQL} AS reason FROM r)
 """
 
+CRAWL_INGEST_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+r AS (SELECT DISTINCT record_id, round_id, url FROM crawl_records),
+v AS (SELECT record_id, round_id, {_REASON_SQL} AS reason FROM r)
+SELECT v.record_id, v.round_id, v.reason IS NULL AS accepted, v.reason AS reject_reason, k.url_key, k.host
+FROM v LEFT JOIN keyed k USING (record_id)
+"""
+
 URL_KEY_DERIVATION_SQL = f"""
 WITH {_KEYED_RECORDS_SQL}
 SELECT record_id, url_key, host FROM keyed

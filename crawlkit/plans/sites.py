@@ -282,6 +282,50 @@ __all__ = [
 ]
 
 
+def link_in_degree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linked URL key: distinct crawled pages linking to it, and how many of them share its host.
+
+    A priority signal for the next seed list.  Link pairs are made distinct
+    on (target, source) first, which spreads a heavily linked target over many
+    tasks; the per-target counts are then partial aggregates.
+    """
+    parsed = _parsed_pages(_crawl(spark, base_dir)).filter(F.col("url_key").isNotNull())
+    links = parsed.select(F.col("url_key").alias("source"), F.col("host").alias("source_host"),
+                          F.explode("page.links").alias("l"))
+    links = links.filter(reject_reason(F.col("l.target")).isNull()).select(
+        "source", "source_host", url_key(F.col("l.target")).alias("url_key"))
+    pairs = links.withColumn("host", key_host(F.col("url_key"))).select("url_key", "host", "source", "source_host")
+    pairs = pairs.dropDuplicates(["url_key", "source"])
+    return pairs.groupBy("url_key", "host").agg(
+        F.count(F.lit(1)).alias("linking_pages"),
+        F.count_if(F.col("source_host") == F.col("host")).alias("internal_pages"),
+    )
+
+
+def robots_fetch_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts known from sitemaps or crawled pages that have no robots.txt fetch yet, with the URL to fetch.
+
+    The URL uses https when any known key of the host does, else http;
+    ``known_urls`` counts the host's distinct keys so the largest hosts can be
+    fetched first.
+    """
+    files = _files(spark, base_dir)
+    from_maps = extract.sitemap_entries(files).filter(reject_reason(F.col("loc")).isNull()).select(
+        url_key(F.col("loc")).alias("url_key"))
+    from_crawl = _crawl(spark, base_dir).select("url").filter(reject_reason(F.col("url")).isNull()).select(
+        url_key(F.col("url")).alias("url_key"))
+    keys = from_maps.unionByName(from_crawl).distinct().withColumn("host", key_host(F.col("url_key")))
+    fetched = files.filter(reject_reason(F.col("url")).isNull()).select(url_key(F.col("url")).alias("_k"))
+    fetched = fetched.filter(key_path(F.col("_k")) == "/robots.txt").select(key_host(F.col("_k")).alias("host"))
+    hosts = keys.groupBy("host").agg(
+        F.count(F.lit(1)).alias("known_urls"),
+        F.max(F.col("url_key").startswith("https://").cast("int")).alias("_https"))
+    hosts = hosts.join(fetched.distinct(), "host", "left_anti")
+    scheme = F.when(F.col("_https") == 1, F.lit("https")).otherwise(F.lit("http"))
+    return hosts.select("host", F.concat(scheme, F.lit("://"), F.col("host"), F.lit("/robots.txt")).alias("url"),
+                        "known_urls")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Hosts of valid fetches (the URL-key rule's host), over distinct records.

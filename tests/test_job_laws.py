@@ -138,3 +138,34 @@ def test_sitemap_entries_match_direct_parsing(spark, sf01):
                 want[(f["file_id"], e[0], kind, e[1], e[2].replace(tzinfo=None) if e[2] else None, e[3], e[4])] += 1
     got = collections.Counter(tuple(r) for r in sites.sitemap_entries(spark, sf01).collect())
     assert got == want
+
+
+def test_link_in_degree_matches_links(spark, sf01):
+    from crawlkit.functions.urls import url_key as key_rule
+    links = sites.page_links(spark, sf01).select("record_id", "target").collect()
+    keys = {r["record_id"]: (r["url_key"], r["host"]) for r in crawl.url_key_derivation(spark, sf01).collect()}
+    targets = spark.createDataFrame([(t,) for t in {r["target"] for r in links}], "t string")
+    from crawlkit.functions.urls import key_host, reject_reason
+    tkey = {r["t"]: (r["k"], r["h"]) for r in targets.select(
+        "t", F.when(reject_reason(F.col("t")).isNull(), key_rule(F.col("t"))).alias("k")).withColumn(
+        "h", key_host(F.col("k"))).collect()}
+    pairs = set()
+    for r in links:
+        k, h = tkey[r["target"]]
+        if k is not None:
+            src, src_host = keys[r["record_id"]]
+            pairs.add((k, h, src, src_host))
+    want = collections.defaultdict(lambda: [0, 0])
+    for k, h, src, src_host in pairs:
+        want[(k, h)][0] += 1
+        want[(k, h)][1] += int(src_host == h)
+    got = {(r["url_key"], r["host"]): [r["linking_pages"], r["internal_pages"]]
+           for r in sites.link_in_degree(spark, sf01).collect()}
+    assert got == dict(want)
+
+
+def test_robots_fetch_targets_exclude_fetched_hosts(spark, sf01):
+    out = sites.robots_fetch_targets(spark, sf01).collect()
+    rules_hosts = {r["host"] for r in sites.robots_allowed(spark, sf01).filter(F.col("rule").isNotNull()).collect()}
+    assert all(r["url"].endswith(f"://{r['host']}/robots.txt") and r["known_urls"] > 0 for r in out)
+    assert not ({r["host"] for r in out} & rules_hosts)
