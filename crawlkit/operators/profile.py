@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlkit.functions import parsers
 from crawlkit.operators.extract import with_parsed_columns
@@ -26,6 +27,29 @@ def flatten_json(df: DataFrame, col: str = "body", keys: tuple[str, ...] = ("rec
     return parsed.select(*keys, F.explode("leaves").alias("l")).select(*keys, "l.*")
 
 
+def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Nested struct columns become flat columns named by their dotted path; arrays and maps stay whole.
+
+    This is the wide form for feeds with a fixed schema; the projection is
+    plain column access, so Spark prunes nested fields at the scan.
+    """
+    cols = []
+
+    def walk(prefix: list[str], typ: StructType) -> None:
+        for field in typ.fields:
+            path = [*prefix, field.name]
+            if isinstance(field.dataType, StructType):
+                walk(path, field.dataType)
+            else:
+                ref = F.col("`" + path[0].replace("`", "``") + "`")
+                for name in path[1:]:
+                    ref = ref.getField(name)
+                cols.append(ref.alias(sep.join(path)))
+
+    walk([], df.schema)
+    return df.select(*cols)
+
+
 def describe_numeric(values: DataFrame, by: str = "path", value: str = "v") -> DataFrame:
     """Count, mean, sample deviation, min, linearly interpolated quartiles and max per group.
 
