@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def read_text(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
-    """One row per file, empty files included: ``path, text`` (the whole file decoded as UTF-8)."""
+    """One row per non-empty file: ``path, text`` (the whole file decoded as UTF-8).
+
+    Spark's file scans skip zero-length files, so an empty file yields no row.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

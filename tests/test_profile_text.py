@@ -28,9 +28,10 @@ def test_describe_numeric_edge_cases(spark):
 
 
 def test_read_text_and_lines(spark, tmp_path):
+    # Spark's file scans skip zero-length files, so b.log yields no row.
     (tmp_path / "a.md").write_text("x\r\ny\n", encoding="utf-8")
     (tmp_path / "b.log").write_text("", encoding="utf-8")
     docs = read_text(spark, str(tmp_path))
     lines = to_lines(docs).withColumn("name", F.regexp_extract("path", r"([^/]+)$", 1)).select(
         "name", "line_no", "line").orderBy("name", "line_no").collect()
-    assert [tuple(r) for r in lines] == [("a.md", 1, "x"), ("a.md", 2, "y"), ("a.md", 3, ""), ("b.log", 1, "")]
+    assert [tuple(r) for r in lines] == [("a.md", 1, "x"), ("a.md", 2, "y"), ("a.md", 3, "")]
