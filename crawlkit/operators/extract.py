@@ -189,7 +189,7 @@ def parse_robots(files: DataFrame) -> DataFrame:
     lines = keyed.select("file_id", F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw"))
     lines = lines.select(
         "file_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.regexp_replace(F.col("raw"), "\r$", ""), "#.*$", "").alias("line"),
+        F.regexp_replace(F.regexp_replace(F.col("raw"), "\r$", ""), "(?s)#.*$", "").alias("line"),
     )
     parsed = lines.filter(F.col("line").contains(":")).select(
         "file_id", "line_no",

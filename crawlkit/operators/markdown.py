@@ -20,9 +20,10 @@ from crawlkit.functions.text import WS_CLASS, strip_ws
 _WS = WS_CLASS
 _BULLET = r"^[-*] "
 _NUMBERED = f"^{_WS}*[0-9]+\\.{_WS}"
-_HEADING = r"^(#{1,4}) (.*)$"
-_BOLD = r"\*\*(.+?)\*\*"
-_CODE = r"`(.+?)`"
+# Lines never hold a line feed, so "." may match every other character (DOTALL).
+_HEADING = r"(?s)^(#{1,4}) (.*)$"
+_BOLD = r"(?s)\*\*(.+?)\*\*"
+_CODE = r"(?s)`(.+?)`"
 _MARK_A = "\u0001"
 _MARK_B = "\u0002"
 
@@ -166,12 +167,12 @@ def markdown_tables(blocks: DataFrame) -> DataFrame:
 def inline_spans(blocks: DataFrame) -> DataFrame:
     """Plain, bold and code spans of every paragraph; bold is cut first, so code inside bold stays bold."""
     paras = blocks.filter(F.col("kind") == "paragraph").select("doc_id", "block_no", "text")
-    marked = F.regexp_replace(F.col("text"), r"\*\*(.*?)\*\*", f"{_MARK_A}$1{_MARK_A}")
+    marked = F.regexp_replace(F.col("text"), r"(?s)\*\*(.*?)\*\*", f"{_MARK_A}$1{_MARK_A}")
     outer = paras.select("doc_id", "block_no", F.posexplode(F.split(marked, _MARK_A, -1)).alias("i", "piece"))
     bold = outer.filter(F.col("i") % 2 == 1).select("doc_id", "block_no", "i", F.lit(0).alias("j"),
                                                     F.lit("bold").alias("style"), F.col("piece").alias("text"))
     rest = outer.filter(F.col("i") % 2 == 0)
-    code_marked = F.regexp_replace(F.col("piece"), r"`(.*?)`", f"{_MARK_B}$1{_MARK_B}")
+    code_marked = F.regexp_replace(F.col("piece"), r"(?s)`(.*?)`", f"{_MARK_B}$1{_MARK_B}")
     inner = rest.select("doc_id", "block_no", "i", F.posexplode(F.split(code_marked, _MARK_B, -1)).alias("j", "text"))
     inner = inner.withColumn("style", F.when(F.col("j") % 2 == 1, F.lit("code")).otherwise(F.lit("plain")))
     spans = bold.unionByName(inner.select("doc_id", "block_no", "i", "j", "style", "text")).filter(F.col("text") != "")
