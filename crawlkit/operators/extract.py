@@ -3,7 +3,7 @@
 Parsing that Spark's built-in functions cannot express (gzip, XML with
 namespaces and CDATA, HTML5-style tag soup, exact JSON) runs in
 ``mapInArrow`` tasks: each batch keeps its input columns as Arrow arrays and
-gains the parsed columns, so no row is ever shipped to the driver and the
+gains the parsed columns, so no row is ever collected to the Spark driver and the
 pass-through columns never round-trip through Python objects.  Everything
 else (robots grouping and matching, WordPress detection, routing) is plain
 DataFrame code.

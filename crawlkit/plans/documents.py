@@ -103,7 +103,7 @@ def snapshot_json_load(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("status.conditions").alias("conditions"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 TEXT_LINES_SQL = """
 WITH t AS (SELECT doc_id, string_split(replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10))

@@ -126,7 +126,7 @@ def log_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.log_tail(read_table(spark, base_dir, "command_logs"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _READY_NODE = "len(list_filter(coalesce(n.conditions, []), lambda c: c.type = 'Ready' AND c.status = 'True')) > 0"
 _READY_POD = "len(list_filter(coalesce(p.conditions, []), lambda c: c.type = 'Ready' AND c.status IS DISTINCT FROM 'True')) = 0"

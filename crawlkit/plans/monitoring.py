@@ -106,7 +106,7 @@ def latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select(F.col("rank").cast("int"), "event_id", "ts", "cluster", "node", "kind", "exit_code")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _EXITS_SQL = """
 ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _rn

@@ -47,7 +47,7 @@ def deletion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/audit")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _LISTINGS_SQL = """
 objs AS (SELECT DISTINCT ON (listed_at, path) * FROM storage_objects),

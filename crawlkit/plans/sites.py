@@ -326,7 +326,7 @@ def robots_fetch_targets(spark: SparkSession, base_dir: str) -> DataFrame:
                         "known_urls")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 # Hosts of valid fetches (the URL-key rule's host), over distinct records.
 _HOSTS_SQL = """

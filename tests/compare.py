@@ -1,4 +1,4 @@
-"""Row comparison helpers: DuckDB reference SQL against Spark results, as multisets of normalized rows."""
+"""Row comparison helpers: DuckDB expected-result SQL against Spark results, as multisets of normalized rows."""
 
 from __future__ import annotations
 
