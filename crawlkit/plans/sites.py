@@ -186,9 +186,19 @@ def _api_responses(crawl: DataFrame) -> DataFrame:
 
 
 def wordpress_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post records parsed from saved WordPress REST responses."""
+    """Post records parsed from saved WordPress REST responses; responses that are no post array are reported.
+
+    Each body is parsed once; the parsed table is written, then posts and the
+    error report (record_id and why the body is not a JSON array) are read from it.
+    """
+    out = new_output_dir(spark, "wordpress_posts")
     responses = _api_responses(_crawl(spark, base_dir).select("record_id", "stage", "status", "body"))
-    return extract.parse_wordpress_posts(responses)
+    extract.parse_wordpress_responses(responses.select("record_id", "body")).drop("body").write.parquet(
+        f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    parsed.filter(F.col("posts_error").isNotNull()).select(
+        "record_id", F.col("posts_error").alias("error")).write.parquet(f"{out}/errors")
+    return parsed.select("record_id", F.explode("posts").alias("p")).select("record_id", "p.*")
 
 
 def wordpress_stage(spark: SparkSession, base_dir: str) -> DataFrame:
