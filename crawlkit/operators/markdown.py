@@ -69,29 +69,34 @@ def markdown_blocks(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("blank"))
     )
     rows = rows.withColumn("kind", kind)
-    # Every opening fence starts a code block, even an empty one.
-    opens = rows.filter(F.col("_fence") & (F.col("_fences_before") % 2 == 0)).select(
-        "doc_id", (F.col("_fences_before") + 1).alias("_grp"), (F.col("line_no") + 1).alias("_start"))
-    code_lines = rows.filter(F.col("_code")).select(
-        "doc_id", F.col("_fences_before").alias("_grp"), "line_no", "line")
-    code = opens.join(code_lines, ["doc_id", "_grp"], "left").groupBy("doc_id", "_grp", "_start").agg(
-        F.array_sort(F.collect_list(F.when(F.col("line_no").isNotNull(), F.struct("line_no", "line")))).alias("_ls"))
-    code = code.select("doc_id", F.col("_start").alias("line_no"), F.lit("code").alias("kind"),
-                       F.lit(None).cast("int").alias("level"),
-                       F.array_join(F.transform("_ls", lambda s: s["line"]), "\n").alias("text"))
-    tables = rows.filter(F.col("kind") == "table").groupBy("doc_id", "_run").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))
-    tables = tables.select("doc_id", "line_no", F.lit("table").alias("kind"), F.lit(None).cast("int").alias("level"),
-                           F.array_join(F.transform("_ls", lambda s: s["line"]), "\n").alias("text"))
-    singles = rows.filter(plain & ~F.col("kind").isin("table", "code"))
-    singles = singles.select(
-        "doc_id", "line_no", "kind",
-        F.when(F.col("kind") == "heading", F.length(F.regexp_extract("line", _HEADING, 1))).cast("int").alias("level"),
-        F.when(F.col("kind") == "heading", F.regexp_extract("line", _HEADING, 2)).otherwise(F.col("line")).alias("text"),
+    # Every line joins one block: code lines and their opening fence (so an empty
+    # pair still yields a block) share the fence count, table lines their run,
+    # any other line is a block alone.  Closing fences join none.
+    opening = F.col("_fence") & (F.col("_fences_before") % 2 == 0)
+    bk_kind = (F.when(opening | F.col("_code"), F.lit("code")).when(F.col("kind") == "table", F.lit("table"))
+               .when(~F.col("_fence"), F.lit("single")))
+    bk_num = (F.when(opening, F.col("_fences_before") + 1).when(F.col("_code"), F.col("_fences_before"))
+              .when(F.col("kind") == "table", F.col("_run")).otherwise(F.col("line_no")))
+    members = rows.withColumn("_bk", bk_kind).filter(F.col("_bk").isNotNull()).withColumn("_bn", bk_num)
+    members = members.withColumn("_open", opening)
+    single_text = F.when(F.col("kind") == "heading", F.regexp_extract("line", _HEADING, 2)).otherwise(F.col("line"))
+    level = F.when(F.col("kind") == "heading", F.length(F.regexp_extract("line", _HEADING, 1))).cast("int")
+    blocks = members.groupBy("doc_id", "_bk", "_bn").agg(
+        F.min(F.when(F.col("_open"), F.col("line_no") + 1).otherwise(F.col("line_no"))).cast("int").alias("line_no"),
+        F.first(F.when(F.col("_bk") == "single", F.col("kind")), ignorenulls=True).alias("_single_kind"),
+        F.first(F.when(F.col("_bk") == "single", single_text), ignorenulls=True).alias("_single_text"),
+        F.first(F.when(F.col("_bk") == "single", level), ignorenulls=True).alias("level"),
+        F.array_sort(F.collect_list(F.when(~F.col("_open") & (F.col("_bk") != "single"),
+                                           F.struct("line_no", "line")))).alias("_ls"),
     )
-    blocks = singles.unionByName(tables).unionByName(code)
-    bw = Window.partitionBy("doc_id").orderBy("line_no", "kind")
+    joined = F.array_join(F.transform("_ls", lambda x: x["line"]), "\n")
+    blocks = blocks.select(
+        "doc_id", "line_no",
+        F.when(F.col("_bk") == "single", F.col("_single_kind")).otherwise(F.col("_bk")).alias("kind"),
+        "level",
+        F.when(F.col("_bk") == "single", F.col("_single_text")).otherwise(joined).alias("text"),
+    )
+    bw = Window.partitionBy("doc_id").orderBy("line_no")
     return blocks.withColumn("block_no", F.row_number().over(bw).cast("int")).select(
         "doc_id", "block_no", "line_no", "kind", "level", "text")
 
