@@ -144,11 +144,16 @@ def markdown_lists(blocks: DataFrame) -> DataFrame:
     items = items.withColumn("item_no", F.row_number().over(
         Window.partitionBy("doc_id", "list_no").orderBy("block_no")).cast("int"))
     lead = F.length(F.regexp_extract(F.col("text"), f"^({_WS}*)", 1))
-    body = F.when(F.col("_ordered"), F.regexp_replace(F.col("text"), f"^{_WS}*[0-9]+\\.{_WS}+", "")).otherwise(
-        F.expr("substring(_stripped, 3)"))
-    items = items.withColumn("_stripped", strip_ws(F.col("text")))
     return items.select("doc_id", "block_no", "list_no", "item_no", F.col("_ordered").alias("ordered"),
-                        F.floor(lead / 2).cast("int").alias("level"), strip_inline(body).alias("text"))
+                        F.floor(lead / 2).cast("int").alias("level"), list_item_text(F.col("text")).alias("text"))
+
+
+def list_item_text(line: Column) -> Column:
+    """Text of a list item line: bullet and numbering removed, then inline markers stripped."""
+    numbered = line.rlike(_NUMBERED)
+    body = F.when(numbered, F.regexp_replace(line, f"^{_WS}*[0-9]+\\.{_WS}+", "")).otherwise(
+        F.substring(strip_ws(line), 3, 1 << 30))
+    return strip_inline(body)
 
 
 def markdown_tables(blocks: DataFrame) -> DataFrame:
@@ -186,12 +191,14 @@ def inline_spans(blocks: DataFrame) -> DataFrame:
         "doc_id", "block_no", "span_no", "style", "text")
 
 
-def plain_text(blocks: DataFrame, lists: DataFrame, escape: bool = True) -> DataFrame:
-    """Headings, paragraphs and list items without inline markers; ``<`` and ``>`` escaped when asked."""
-    base = blocks.filter(F.col("kind").isin("heading", "paragraph")).select(
-        "doc_id", "block_no", "kind", strip_inline(F.col("text")).alias("text"))
-    items = lists.select("doc_id", "block_no", F.lit("list_item").alias("kind"), "text")
-    out = base.unionByName(items)
+def plain_text(blocks: DataFrame, escape: bool = True) -> DataFrame:
+    """Headings, paragraphs and list items without inline markers; ``<`` and ``>`` escaped when asked.
+
+    List items use their list text (marker removed); one projection, no join.
+    """
+    rows = blocks.filter(F.col("kind").isin("heading", "paragraph", "list_item"))
+    text = F.when(F.col("kind") == "list_item", list_item_text(F.col("text"))).otherwise(strip_inline(F.col("text")))
+    out = rows.select("doc_id", "block_no", "kind", text.alias("text"))
     if escape:
         out = out.withColumn("text", F.replace(F.replace("text", F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;")))
     return out.filter(strip_ws(F.col("text")) != "")

@@ -54,8 +54,7 @@ def inline_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def plain_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headings, paragraphs and list items as escaped plain text."""
-    blocks = _blocks(spark, base_dir)
-    return markdown.plain_text(blocks, markdown.markdown_lists(blocks), escape=True)
+    return markdown.plain_text(_blocks(spark, base_dir), escape=True)
 
 
 def markdown_corpus_extract(spark: SparkSession, base_dir: str) -> DataFrame:

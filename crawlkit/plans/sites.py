@@ -205,8 +205,10 @@ def wordpress_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """The WordPress stage: sites, API targets, posts routed hidden or visible, and response errors."""
     out = new_output_dir(spark, "wordpress_stage")
     crawl = _crawl(spark, base_dir)
-    sites = _wordpress_sites(crawl).filter("is_wordpress").select("host")
-    extract.wordpress_api_targets(_wordpress_sites(crawl)).write.parquet(f"{out}/targets")
+    _wordpress_sites(crawl).write.parquet(f"{out}/sites")
+    detected = spark.read.parquet(f"{out}/sites")
+    sites = detected.filter("is_wordpress").select("host")
+    extract.wordpress_api_targets(detected).write.parquet(f"{out}/targets")
     responses = _api_responses(crawl.select("record_id", "url", "stage", "status", "body", "is_hidden"))
     responses = responses.filter(reject_reason(F.col("url")).isNull()).withColumn("_key", url_key(F.col("url")))
     responses = responses.filter(key_path(F.col("_key")) == "/wp-json/wp/v2/posts").withColumn(

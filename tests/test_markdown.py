@@ -110,7 +110,7 @@ def test_inline_spans_rebuild_paragraph(spark):
 
 def test_plain_text_escapes_and_drops_empty(spark):
     blocks = _blocks(spark)
-    out = {r["block_no"]: (r["kind"], r["text"]) for r in md.plain_text(blocks, md.markdown_lists(blocks)).collect()}
+    out = {r["block_no"]: (r["kind"], r["text"]) for r in md.plain_text(blocks).collect()}
     texts = sorted(out.values())
     assert ("heading", "Deep &lt;tag&gt; & more") in texts
     assert ("paragraph", "intro bold code in and x end") in texts
