@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from crawlkit.sources.seeds import read_seed_files, write_seed_files
 from crawlkit.sources.tables import read_table
 
 SEEDS_PER_HOST = 50
+# Instant at which page ages are measured: the end of the crawl span.
+FRESHNESS_AS_OF = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,6 +342,37 @@ def robots_fetch_targets(spark: SparkSession, base_dir: str) -> DataFrame:
                         "known_urls")
 
 
+def freshness_by_host(curated: DataFrame, files: DataFrame, as_of) -> DataFrame:
+    """Per host of the curated table: how old its pages are and how many changed since they were fetched.
+
+    A page has changed when its newest sitemap ``lastmod`` is later than its
+    ``fetched_at``.  Sitemap dates are reduced to one row per URL key before the
+    join, and age percentiles are bounded-memory sketches per host, so a hot
+    host costs one partial aggregate per task.
+    """
+    lastmods = extract.sitemap_entries(files).filter(
+        (F.col("kind") == "urlset") & reject_reason(F.col("loc")).isNull()).select(
+        url_key(F.col("loc")).alias("url_key"), "lastmod").groupBy("url_key").agg(
+        F.max("lastmod").alias("_lastmod"), F.lit(True).alias("_listed"))
+    pages = curated.select("url_key", "host", "fetched_at").join(lastmods, "url_key", "left")
+    age_hours = (F.unix_micros(F.lit(as_of)) - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
+    pages = pages.withColumn("_age", age_hours)
+    out = pages.groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.coalesce(F.col("_listed"), F.lit(False))).alias("in_sitemaps"),
+        F.count_if(F.col("_lastmod") > F.col("fetched_at")).alias("changed_since_fetch"),
+        F.min("fetched_at").alias("oldest_fetch"),
+        F.percentile_approx("_age", [0.5, 0.9], 10000).alias("_q"),
+    )
+    return out.select("host", "pages", "in_sitemaps", "changed_since_fetch", "oldest_fetch",
+                      F.col("_q")[0].alias("median_age_hours"), F.col("_q")[1].alias("p90_age_hours"))
+
+
+def crawl_freshness_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age of each host's curated pages at the end of the crawl span, and pages whose sitemap shows a change."""
+    return freshness_by_host(read_table(spark, base_dir, "curated_pages"), _files(spark, base_dir), FRESHNESS_AS_OF)
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 # Hosts of valid fetches (the URL-key rule's host), over distinct records.

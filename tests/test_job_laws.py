@@ -169,3 +169,37 @@ def test_robots_fetch_targets_exclude_fetched_hosts(spark, sf01):
     rules_hosts = {r["host"] for r in sites.robots_allowed(spark, sf01).filter(F.col("rule").isNotNull()).collect()}
     assert all(r["url"].endswith(f"://{r['host']}/robots.txt") and r["known_urls"] > 0 for r in out)
     assert not ({r["host"] for r in out} & rules_hosts)
+
+
+def test_freshness_by_host_matches_direct_computation(spark, sf01):
+    import datetime as dt
+    import math
+
+    curated = read_table(spark, sf01, "curated_pages").select("url_key", "host", "fetched_at").collect()
+    entries = sites.sitemap_entries(spark, sf01).filter("kind = 'urlset'").collect()
+    from crawlkit.functions.urls import reject_reason, url_key as key_rule
+    locs = spark.createDataFrame([(e["loc"], e["lastmod"]) for e in entries], "loc string, lastmod timestamp")
+    keyed = locs.filter(reject_reason(F.col("loc")).isNull()).select(
+        key_rule(F.col("loc")).alias("k"), "lastmod").collect()
+    newest, listed = {}, set()
+    for r in keyed:
+        listed.add(r["k"])
+        if r["lastmod"] is not None and (r["k"] not in newest or r["lastmod"] > newest[r["k"]]):
+            newest[r["k"]] = r["lastmod"]
+    as_of = sites.FRESHNESS_AS_OF.replace(tzinfo=None)
+    by_host = collections.defaultdict(list)
+    for r in curated:
+        by_host[r["host"]].append(r)
+    got = {r["host"]: r for r in sites.crawl_freshness_by_host(spark, sf01).collect()}
+    assert set(got) == set(by_host)
+    for host, rows in by_host.items():
+        g = got[host]
+        ages = sorted((as_of - r["fetched_at"]) / dt.timedelta(hours=1) for r in rows)
+        assert g["pages"] == len(rows)
+        assert g["in_sitemaps"] == sum(r["url_key"] in listed for r in rows)
+        assert g["changed_since_fetch"] == sum(r["url_key"] in newest and newest[r["url_key"]] > r["fetched_at"]
+                                               for r in rows)
+        assert g["oldest_fetch"] == min(r["fetched_at"] for r in rows)
+        for name, p in (("median_age_hours", 0.5), ("p90_age_hours", 0.9)):
+            want = ages[max(0, math.ceil(p * len(ages)) - 1)]
+            assert abs(g[name] - want) < 1e-6
