@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crawlkit.functions import parsers
-from crawlkit.functions.text import WS_CLASS, strip_ws
+from crawlkit.functions.text import strip_ws
 from crawlkit.functions.urls import key_host, key_path, key_target, reject_reason, url_key
 
 cloudpickle.register_pickle_by_value(sys.modules["crawlkit"])
@@ -373,9 +373,3 @@ def extract_structured_data(parsed: DataFrame) -> DataFrame:
     """Meta tags and JSON-LD members: ``record_id, ordinal, source, key, value, error``."""
     return parsed.select("record_id", F.explode("page.items").alias("s")).select("record_id", "s.*")
 
-
-__all__ = [
-    "WS_CLASS", "apply_robots", "decompress_bodies", "detect_wordpress", "extract_links", "extract_pages",
-    "extract_structured_data", "page_content", "parse_robots", "parse_wordpress_posts", "route",
-    "sitemap_entries", "split_hidden", "wordpress_api_targets",
-]

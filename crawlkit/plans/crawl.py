@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crawlkit import schemas
-from crawlkit.functions.text import sha256_hex
 from crawlkit.functions.urls import key_host, reject_reason, url_key
 from crawlkit.operators import curate
 from crawlkit.session import new_output_dir
@@ -282,13 +281,6 @@ def read_curated_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_snapshot(spark, path)
 
 
-__all__ = [
-    "approx_urls_per_host", "content_duplicates", "crawl_dedup", "crawl_ingest", "crawl_round_summary",
-    "crawl_upsert", "curated_zorder_layout", "fetch_status_by_host", "ingest_batch", "merge_into_snapshot",
-    "multi_round_upsert", "snapshot_partitioned_write", "upsert_action_counts", "url_key_derivation",
-    "url_validation", "sha256_hex",
-]
-
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 

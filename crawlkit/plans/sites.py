@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit import schemas
 from crawlkit.functions.urls import key_host, key_path, reject_reason, url_key
 from crawlkit.operators import curate, extract
 from crawlkit.operators.urls import DEFAULT_DOMAIN_RULES, domain_allowed, prioritize_urls
@@ -290,13 +289,6 @@ def page_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "domain_filter", "generate_seeds", "hidden_split", "page_content", "page_links", "page_stage",
-    "robots_allowed", "robots_rules", "schemas", "seed_files_round_trip", "sitemap_decompress",
-    "sitemap_entries", "sitemap_fetch_targets", "sitemap_seed_generation", "sitemap_stage", "structured_data",
-    "url_prioritization", "wordpress_api_targets", "wordpress_posts", "wordpress_sites", "wordpress_stage",
-]
-
 
 def link_in_degree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per linked URL key: distinct crawled pages linking to it, and how many of them share its host.
