@@ -11,6 +11,7 @@ UTC = dt.timezone.utc
 
 
 def test_gzip_roundtrip_multimember_truncated_and_oversized():
+    # Streams below are cut off or corrupted on purpose, made up for the test.
     data = b"<urlset/>" * 100
     assert P.unpack_body(gzip.compress(data)) == (True, None, data)
     assert P.unpack_body(gzip.compress(b"ab") + gzip.compress(b"cd")) == (True, None, b"abcd")
@@ -45,6 +46,7 @@ def test_sitemap_namespaces_cdata_and_priority():
 
 
 def test_sitemap_index_and_bad_documents():
+    # The cut-off and foreign documents are made up for the test.
     kind, entries, _ = P.parse_sitemap(b"<sitemapindex><sitemap><loc>https://a.test/s.xml</loc></sitemap></sitemapindex>")
     assert kind == "sitemapindex" and entries == [(1, "https://a.test/s.xml", None, None, None)]
     assert P.parse_sitemap(b"<urlset><url><loc>cut")[0] is None
@@ -82,6 +84,7 @@ def test_structured_data_meta_and_jsonld():
 
 
 def test_json_flatten_keeps_number_text_and_dotted_keys():
+    # Bodies, including the truncated and HTML ones, are made up for the test.
     body = '[{"a": {"b.c": 1e3, "d": [1, {"x": "y"}], "e": {}}, "s": "t", "n": null, "t": false}, 7, {}]'
     assert P.flatten_array_items(body) == [
         (0, "a.b.c", "number", "1e3"), (0, "a.d", "array", '[1,{"x":"y"}]'), (0, "s", "string", "t"),
