@@ -109,3 +109,105 @@ WITH t AS (SELECT doc_id, string_split(replace(replace(text, chr(13) || chr(10),
                   AS ls FROM markdown_docs)
 SELECT doc_id, unnest(range(1, len(ls) + 1))::INTEGER AS line_no, unnest(ls) AS line FROM t
 """
+
+# Python's whitespace set as an RE2 class.
+_WS_RE2 = r"[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Markdown blocks as a CTE named mb (ends inside a WITH clause).
+_BLOCKS_CTE = f"""
+t AS (SELECT doc_id, string_split(replace(replace(text, chr(13) || chr(10), chr(10)), chr(13), chr(10)), chr(10))
+                  AS ls FROM markdown_docs),
+l AS (SELECT doc_id, unnest(range(1, len(ls) + 1))::INTEGER AS line_no, unnest(ls) AS line FROM t),
+s AS (SELECT *, regexp_replace(line, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS st FROM l),
+c AS (SELECT *, starts_with(st, '```') AS fence,
+             coalesce(sum(starts_with(st, '```')::INTEGER) OVER (PARTITION BY doc_id ORDER BY line_no
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS fb FROM s),
+k AS (SELECT *, NOT fence AND fb % 2 = 1 AS code,
+             NOT fence AND fb % 2 = 0 AND regexp_matches(line, '^#{{1,4}} ') AS heading FROM c),
+p AS (SELECT *, NOT fence AND NOT code AND NOT heading AND starts_with(st, '|') AS pipe FROM k),
+p2 AS (SELECT *, pipe AND NOT coalesce(lag(pipe) OVER (PARTITION BY doc_id ORDER BY line_no), false) AS run_start
+       FROM p),
+r AS (SELECT *, sum(run_start::INTEGER) OVER (PARTITION BY doc_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS run
+      FROM p2),
+r2 AS (SELECT *, sum(pipe::INTEGER) OVER (PARTITION BY doc_id, run) AS run_len FROM r),
+kinds AS (
+  SELECT *, CASE WHEN code THEN 'code' WHEN heading THEN 'heading' WHEN pipe AND run_len >= 3 THEN 'table'
+                 WHEN regexp_matches(st, '^[-*] ') OR regexp_matches(line, '^{_WS_RE2}*[0-9]+\\.{_WS_RE2}') THEN 'list_item'
+                 WHEN st = '---' THEN 'rule' WHEN st <> '' THEN 'paragraph' ELSE 'blank' END AS kind,
+            fence AND fb % 2 = 0 AS opening
+  FROM r2),
+m AS (
+  SELECT *, CASE WHEN opening OR code THEN 'code' WHEN kind = 'table' THEN 'table' WHEN NOT fence THEN 'single' END AS bk,
+            CASE WHEN opening THEN fb + 1 WHEN code THEN fb WHEN kind = 'table' THEN run ELSE line_no END AS bn
+  FROM kinds),
+b AS (
+  SELECT doc_id, min(CASE WHEN opening THEN line_no + 1 ELSE line_no END)::INTEGER AS line_no,
+    CASE WHEN bk = 'single' THEN any_value(kind) ELSE bk END AS kind,
+    CASE WHEN bk = 'single' AND any_value(kind) = 'heading'
+         THEN length(regexp_extract(any_value(line), '^(#{{1,4}}) ', 1)) END::INTEGER AS level,
+    CASE WHEN bk = 'single' AND any_value(kind) = 'heading' THEN regexp_extract(any_value(line), '(?s)^#{{1,4}} (.*)$', 1)
+         WHEN bk = 'single' THEN any_value(line)
+         ELSE coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT opening), '') END AS text
+  FROM m WHERE bk IS NOT NULL GROUP BY doc_id, bk, bn),
+mb AS (SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY line_no))::INTEGER AS block_no, line_no, kind,
+              level, text FROM b)"""
+
+MARKDOWN_BLOCKS_SQL = f"""
+WITH {_BLOCKS_CTE}
+SELECT doc_id, block_no, line_no, kind, level, text FROM mb
+"""
+
+_CELLS_CTE = f"""{_BLOCKS_CTE},
+tb AS (SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY block_no) AS table_no,
+              string_split(text, chr(10)) AS ls FROM mb WHERE kind = 'table'),
+tl AS (SELECT doc_id, table_no, unnest(range(len(ls))) AS i, unnest(ls) AS line FROM tb),
+tc AS (SELECT doc_id, table_no, i,
+              list_transform(string_split(line, '|')[2:-2],
+                             lambda x: regexp_replace(x, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')) AS cs FROM tl),
+hdr AS (SELECT doc_id, table_no, len(cs) AS width FROM tc WHERE i = 0),
+tr AS (SELECT tc.doc_id, tc.table_no, CASE WHEN i = 0 THEN 0 ELSE i - 1 END AS row_no, cs, width
+       FROM tc JOIN hdr USING (doc_id, table_no) WHERE i <> 1 AND width > 0),
+tcol AS (SELECT doc_id, table_no, row_no, cs, unnest(range(1, width + 1)) AS col_no FROM tr),
+cells AS (SELECT doc_id, table_no::INTEGER AS table_no, row_no::INTEGER AS row_no, col_no::INTEGER AS col_no,
+                 coalesce(cs[col_no], '') AS cell FROM tcol)"""
+
+_NUMBERED_RE2 = f"^{_WS_RE2}*[0-9]+\\.{_WS_RE2}"
+
+
+def _strip_inline_sql(x: str) -> str:
+    return (f"regexp_replace(regexp_replace({x}, '(?s)\\*\\*(.+?)\\*\\*', '\\1', 'g'), "
+            f"'(?s)`(.+?)`', '\\1', 'g')")
+
+
+_LIST_TEXT_SQL = _strip_inline_sql(
+    f"CASE WHEN regexp_matches(text, '{_NUMBERED_RE2}') "
+    f"THEN regexp_replace(text, '^{_WS_RE2}*[0-9]+\\.{_WS_RE2}+', '') "
+    f"ELSE substr(regexp_replace(text, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), 3) END")
+
+MARKDOWN_LISTS_SQL = f"""
+WITH {_BLOCKS_CTE},
+li AS (SELECT doc_id, block_no, kind, text, regexp_matches(text, '{_NUMBERED_RE2}') AS ordered,
+              lag(kind) OVER w AS pk, lag(regexp_matches(text, '{_NUMBERED_RE2}')) OVER w AS po
+       FROM mb WINDOW w AS (PARTITION BY doc_id ORDER BY block_no)),
+items AS (SELECT *, coalesce(pk, '') <> 'list_item' OR po <> ordered AS starts FROM li WHERE kind = 'list_item'),
+numbered AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY doc_id ORDER BY block_no ROWS UNBOUNDED PRECEDING)
+                       AS list_no FROM items)
+SELECT doc_id, block_no, list_no::INTEGER AS list_no,
+       (row_number() OVER (PARTITION BY doc_id, list_no ORDER BY block_no))::INTEGER AS item_no, ordered,
+       (length(regexp_extract(text, '^({_WS_RE2}*)', 1)) // 2)::INTEGER AS level, {_LIST_TEXT_SQL} AS text
+FROM numbered
+"""
+
+PLAIN_TEXT_SQL = f"""
+WITH {_BLOCKS_CTE},
+pt AS (SELECT doc_id, block_no, kind,
+              CASE WHEN kind = 'list_item' THEN {_LIST_TEXT_SQL} ELSE {_strip_inline_sql("text")} END AS raw
+       FROM mb WHERE kind IN ('heading', 'paragraph', 'list_item'))
+SELECT doc_id, block_no, kind, replace(replace(raw, '<', '&lt;'), '>', '&gt;') AS text FROM pt
+WHERE regexp_replace(replace(replace(raw, '<', '&lt;'), '>', '&gt;'), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') <> ''
+"""
+
+MARKDOWN_TABLES_SQL = f"""
+WITH {_CELLS_CTE}
+SELECT doc_id, table_no, row_no, col_no, cell FROM cells
+"""
