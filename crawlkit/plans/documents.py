@@ -207,6 +207,61 @@ SELECT doc_id, block_no, kind, replace(replace(raw, '<', '&lt;'), '>', '&gt;') A
 WHERE regexp_replace(replace(replace(raw, '<', '&lt;'), '>', '&gt;'), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') <> ''
 """
 
+def _open_heading_sql(level: int) -> str:
+    shallower = ", ".join(f"coalesce(b{k}, -1)" for k in range(1, level)) or "-1"
+    limit = f"greatest({shallower}, -1)"
+    return f"CASE WHEN b{level} IS NOT NULL AND b{level} > {limit} THEN t{level} END"
+
+
+_FRAME = "OVER (PARTITION BY doc_id ORDER BY block_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+_SECTIONS_CTE = f"""{_BLOCKS_CTE},
+hs AS (SELECT *, """ + ", ".join(
+    f"last_value(CASE WHEN kind = 'heading' AND level = {lv} THEN block_no END IGNORE NULLS) {_FRAME} AS b{lv}, "
+    f"last_value(CASE WHEN kind = 'heading' AND level = {lv} THEN text END IGNORE NULLS) {_FRAME} AS t{lv}"
+    for lv in range(1, 5)) + """ FROM mb),
+sections AS (SELECT doc_id, block_no, kind, list_filter([""" + ", ".join(_open_heading_sql(lv) for lv in range(1, 5)) + """],
+                    lambda x: x IS NOT NULL) AS heading_path
+             FROM hs WHERE kind NOT IN ('heading', 'blank'))"""
+
+MARKDOWN_SECTIONS_SQL = f"""
+WITH {_SECTIONS_CTE}
+SELECT doc_id, block_no, kind, heading_path FROM sections
+"""
+
+INLINE_SPANS_SQL = f"""
+WITH {_BLOCKS_CTE},
+o AS (SELECT doc_id, block_no,
+             string_split(regexp_replace(text, '(?s)\\*\\*(.*?)\\*\\*', chr(1) || '\\1' || chr(1), 'g'), chr(1)) AS ps
+      FROM mb WHERE kind = 'paragraph'),
+o2 AS (SELECT doc_id, block_no, unnest(range(len(ps))) AS i, unnest(ps) AS piece FROM o),
+bold AS (SELECT doc_id, block_no, i, 0 AS j, 'bold' AS style, piece AS text FROM o2 WHERE i % 2 = 1),
+rest AS (SELECT doc_id, block_no, i,
+                string_split(regexp_replace(piece, '(?s)`(.*?)`', chr(2) || '\\1' || chr(2), 'g'), chr(2)) AS qs
+         FROM o2 WHERE i % 2 = 0),
+inner_spans AS (SELECT doc_id, block_no, i, unnest(range(len(qs))) AS j, unnest(qs) AS text FROM rest),
+spans AS (SELECT doc_id, block_no, i, j, style, text FROM bold
+          UNION ALL
+          SELECT doc_id, block_no, i, j, CASE WHEN j % 2 = 1 THEN 'code' ELSE 'plain' END, text FROM inner_spans)
+SELECT doc_id, block_no, (row_number() OVER (PARTITION BY doc_id, block_no ORDER BY i, j))::INTEGER AS span_no,
+       style, text
+FROM spans WHERE text <> ''
+"""
+
+MARKDOWN_CORPUS_EXTRACT_SQL = f"""
+WITH {_SECTIONS_CTE}, {_CELLS_CTE.split(_BLOCKS_CTE + ",", 1)[1]}
+SELECT d.doc_id,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id)::BIGINT AS blocks,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id AND kind = 'heading')::BIGINT AS headings,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id AND kind = 'paragraph')::BIGINT AS paragraphs,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id AND kind = 'list_item')::BIGINT AS list_items,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id AND kind = 'code')::BIGINT AS code_blocks,
+  (SELECT count(*) FROM mb WHERE mb.doc_id = d.doc_id AND kind = 'table')::BIGINT AS tables,
+  (SELECT count(*) FROM cells c WHERE c.doc_id = d.doc_id)::BIGINT AS cells,
+  coalesce((SELECT max(len(heading_path)) FROM sections x WHERE x.doc_id = d.doc_id), 0)::INTEGER AS max_depth
+FROM markdown_docs d
+"""
+
 MARKDOWN_TABLES_SQL = f"""
 WITH {_CELLS_CTE}
 SELECT doc_id, table_no, row_no, col_no, cell FROM cells
