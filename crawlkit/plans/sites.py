@@ -411,3 +411,32 @@ SELECT host, resource, page::INTEGER AS page,
 FROM sites, (SELECT unnest(['posts', 'pages']) AS resource), (SELECT unnest(range(1, 4)) AS page)
 WHERE marked_pages > 0
 """
+
+_WS_RE2 = r"[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+ROBOTS_RULES_SQL = f"""
+WITH f AS (
+  SELECT file_id, body,
+         regexp_extract(regexp_replace(url, '#.*$', ''), '^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)', 1) AS path
+  FROM site_files
+  WHERE status = 200 AND body IS NOT NULL AND url IS NOT NULL AND length(url) <= 2048
+    AND NOT regexp_matches(url, '{_WS_RE2}') AND regexp_matches(url, '^(?i)https?://')
+    AND regexp_extract(url, '^(?i)https?://([^/?#:]*)', 1) <> ''),
+t AS (SELECT file_id, string_split(regexp_replace(decode(body), '^\\x{{FEFF}}', ''), chr(10)) AS ls
+      FROM f WHERE path = '/robots.txt'),
+l AS (SELECT file_id, unnest(range(1, len(ls) + 1))::INTEGER AS line_no, unnest(ls) AS raw FROM t),
+c AS (SELECT file_id, line_no, regexp_replace(regexp_replace(raw, '\\r$', ''), '(?s)#.*$', '') AS line FROM l),
+kv AS (SELECT file_id, line_no,
+              lower(regexp_replace(split_part(line, ':', 1), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')) AS name,
+              regexp_replace(substr(line, strpos(line, ':') + 1), '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS value
+       FROM c WHERE strpos(line, ':') > 0),
+g0 AS (SELECT *, name = 'user-agent' AND NOT coalesce(lag(name = 'user-agent') OVER
+              (PARTITION BY file_id ORDER BY line_no), false) AS starts FROM kv),
+g AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS g FROM g0),
+agents AS (SELECT file_id, g, list(lower(value) ORDER BY line_no) AS agents FROM g WHERE name = 'user-agent'
+           GROUP BY file_id, g)
+SELECT g.file_id, g.line_no, g.g::INTEGER AS group_no, a.agents, g.name AS directive, g.value
+FROM g JOIN agents a USING (file_id, g) WHERE g.name IN ('allow', 'disallow') AND g.g > 0
+UNION ALL
+SELECT file_id, line_no, NULL::INTEGER, NULL::VARCHAR[], name, value FROM g WHERE name = 'sitemap'
+"""
