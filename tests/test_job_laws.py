@@ -203,3 +203,29 @@ def test_freshness_by_host_matches_direct_computation(spark, sf01):
         for name, p in (("median_age_hours", 0.5), ("p90_age_hours", 0.9)):
             want = ages[max(0, math.ceil(p * len(ages)) - 1)]
             assert abs(g[name] - want) < 1e-6
+
+
+def test_page_stage_agrees_with_its_parts(spark, sf01):
+    stage = {r["record_id"]: r for r in sites.page_stage(spark, sf01).collect()}
+    links = collections.Counter(r["record_id"] for r in sites.page_links(spark, sf01).collect())
+    internal = collections.Counter(r["record_id"] for r in sites.page_links(spark, sf01).collect() if r["is_internal"])
+    structured = collections.Counter(r["record_id"] for r in sites.structured_data(spark, sf01).collect())
+    routes = {r["record_id"]: r["route"] for r in sites.hidden_split(spark, sf01).collect()}
+    content = {r["record_id"]: (r["title"], r["lang"]) for r in sites.page_content(spark, sf01).collect()}
+    assert set(stage) == set(content)
+    for rid, r in stage.items():
+        assert (r["title"], r["lang"]) == content[rid]
+        assert r["n_links"] == links[rid] and r["n_internal"] == internal[rid]
+        assert r["n_structured"] == structured[rid]
+        assert r["route"] == routes[rid]
+
+
+def test_wordpress_stage_posts_come_from_detected_sites(spark, sf01):
+    posts = sites.wordpress_stage(spark, sf01).collect()
+    wp_hosts = {r["host"] for r in sites.wordpress_sites(spark, sf01).collect() if r["is_wordpress"]}
+    parsed = {(r["record_id"], r["item"]): r for r in sites.wordpress_posts(spark, sf01).collect()}
+    assert posts and all(r["host"] in wp_hosts for r in posts)
+    for r in posts:
+        p = parsed[(r["record_id"], r["item"])]
+        assert (p["post_id"], p["link"], p["title"]) == (r["post_id"], r["link"], r["title"])
+        assert r["route"] in ("hidden", "visible")
