@@ -420,3 +420,14 @@ SELECT raw.round_id, raw.n::BIGINT AS rows, per.records::BIGINT AS records, (raw
        per.bytes::BIGINT AS bytes
 FROM raw JOIN per USING (round_id) LEFT JOIN h USING (round_id)
 """
+
+# Z-value: bit i of hour_rank goes to bit 2i, bit i of host_rank to bit 2i+1, for i from 0 to 30.
+_ZVALUE_SQL = " | ".join(
+    f"(((hour_rank >> {i}) & 1) << {2 * i}) | (((host_rank >> {i}) & 1) << {2 * i + 1})" for i in range(31))
+
+CURATED_ZORDER_LAYOUT_SQL = f"""
+WITH r AS (SELECT url_key, (dense_rank() OVER (ORDER BY host) - 1)::BIGINT AS host_rank,
+                  (dense_rank() OVER (ORDER BY date_trunc('hour', fetched_at)) - 1)::BIGINT AS hour_rank
+           FROM curated_pages)
+SELECT url_key, host_rank, hour_rank, ({_ZVALUE_SQL})::BIGINT AS z FROM r
+"""

@@ -266,3 +266,9 @@ MARKDOWN_TABLES_SQL = f"""
 WITH {_CELLS_CTE}
 SELECT doc_id, table_no, row_no, col_no, cell FROM cells
 """
+
+SNAPSHOT_JSON_LOAD_SQL = """
+SELECT snapshot_id, unnest(range(len(nodes)))::INTEGER AS item, unnest(nodes).name AS name,
+       unnest(nodes).conditions AS conditions
+FROM cluster_snapshots WHERE nodes IS NOT NULL
+"""

@@ -30,7 +30,8 @@ def _norm(value: object) -> object:
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        # DuckDB returns structs as dicts in field order; Spark returns them as Rows.
+        return tuple(_norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
     return value
