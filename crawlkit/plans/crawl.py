@@ -94,6 +94,12 @@ def incoming_batch(crawl: DataFrame) -> DataFrame:
     return curate.accepted_records(crawl)
 
 
+def _staged_schema() -> StructType:
+    """Curated columns, with round_id last as the staging partition column."""
+    fields = [f for f in schemas.schema("curated_pages").fields if f.name != "round_id"]
+    return StructType(fields + [StructField("round_id", schemas.schema("curated_pages")["round_id"].dataType)])
+
+
 def _snapshot_schema() -> StructType:
     """Curated columns plus the merge action each snapshot row records."""
     return StructType(schemas.schema("curated_pages").fields + [StructField("merge_action", StringType())])
@@ -147,9 +153,10 @@ def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     many rounds are replayed.
     """
     out = new_output_dir(spark, "multi_round_upsert")
-    incoming_batch(_crawl(spark, base_dir)).write.partitionBy("round_id").parquet(f"{out}/incoming")
-    staged = spark.read.parquet(f"{out}/incoming")
-    rounds = sorted(r[0] for r in staged.select("round_id").distinct().collect())
+    crawl = _crawl(spark, base_dir)
+    rounds = sorted(r[0] for r in crawl.select("round_id").distinct().collect())
+    incoming_batch(crawl).write.partitionBy("round_id").parquet(f"{out}/incoming")
+    staged = spark.read.schema(_staged_schema()).parquet(f"{out}/incoming")
     existing = _curated(spark, base_dir)
     counts = []
     for r in rounds:
@@ -431,3 +438,26 @@ WITH r AS (SELECT url_key, (dense_rank() OVER (ORDER BY host) - 1)::BIGINT AS ho
            FROM curated_pages)
 SELECT url_key, host_rank, hour_rank, ({_ZVALUE_SQL})::BIGINT AS z FROM r
 """
+
+MULTI_ROUND_UPSERT_SQL = f"""
+WITH {_KEYED_RECORDS_SQL},
+rounds AS (SELECT DISTINCT round_id FROM crawl_records),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY round_id, url_key ORDER BY {_NEWEST}) AS rn
+                        FROM keyed) WHERE rn = 1),
+ex AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url_key ORDER BY {_NEWEST}) AS rn
+                      FROM curated_pages WHERE url_key IS NOT NULL) WHERE rn = 1),
+cand AS (SELECT url_key, (SELECT min(round_id) FROM rounds) - 1 AS rnd, fetched_at, content_hash FROM ex
+         UNION ALL
+         SELECT url_key, round_id, fetched_at, content_hash FROM best),
+state AS (SELECT *, max({{'f': fetched_at, 'r': -rnd, 'h': content_hash}}) OVER (PARTITION BY url_key ORDER BY rnd
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM cand),
+acted AS (SELECT rnd AS round_id,
+            CASE WHEN prev IS NULL THEN 'inserted' WHEN fetched_at <= prev.f THEN 'stale'
+                 WHEN content_hash IS DISTINCT FROM prev.h THEN 'updated' ELSE 'refreshed' END AS action
+          FROM state WHERE rnd IN (SELECT round_id FROM rounds)),
+first_seen AS (SELECT url_key, min(rnd) AS since FROM cand GROUP BY url_key),
+retained AS (SELECT r.round_id, 'retained' AS action FROM rounds r JOIN first_seen f ON f.since < r.round_id
+             WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.url_key = f.url_key AND b.round_id = r.round_id))
+SELECT round_id::INTEGER AS round_id, action, count(*)::BIGINT AS n
+FROM (SELECT * FROM acted UNION ALL SELECT * FROM retained) GROUP BY ALL
+"""
