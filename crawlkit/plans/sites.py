@@ -440,3 +440,27 @@ FROM g JOIN agents a USING (file_id, g) WHERE g.name IN ('allow', 'disallow') AN
 UNION ALL
 SELECT file_id, line_no, NULL::INTEGER, NULL::VARCHAR[], name, value FROM g WHERE name = 'sitemap'
 """
+
+WORDPRESS_POSTS_SQL = """
+WITH r AS (SELECT DISTINCT record_id, body FROM crawl_records
+           WHERE stage = 'wp_api' AND status = 200 AND body IS NOT NULL),
+v AS (SELECT record_id, json_extract(body::JSON, '$[*]') AS els FROM r
+      WHERE json_valid(body) AND json_type(body::JSON) = 'ARRAY'),
+e AS (SELECT record_id, unnest(range(len(els)))::INTEGER AS item, unnest(els) AS el FROM v),
+o AS (SELECT * FROM e WHERE json_type(el) = 'OBJECT')
+SELECT record_id, item,
+  CASE WHEN json_type(el, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(el, '$.id') AS BIGINT) END
+    AS post_id,
+  CASE WHEN json_type(el, '$.link') = 'VARCHAR' THEN json_extract_string(el, '$.link') END AS link,
+  CASE WHEN json_type(el, '$.slug') = 'VARCHAR' THEN json_extract_string(el, '$.slug') END AS slug,
+  CASE WHEN json_type(el, '$.title.rendered') = 'VARCHAR' THEN json_extract_string(el, '$.title.rendered') END AS title,
+  CASE WHEN json_type(el, '$.content.rendered') = 'VARCHAR' THEN json_extract_string(el, '$.content.rendered') END
+    AS content,
+  CASE WHEN json_type(el, '$.date_gmt') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(el, '$.date_gmt'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN timezone('UTC', try_strptime(json_extract_string(el, '$.date_gmt'), '%Y-%m-%dT%H:%M:%S')) END AS date_gmt,
+  CASE WHEN json_type(el, '$.modified') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(el, '$.modified'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(json_extract_string(el, '$.modified'), '%Y-%m-%dT%H:%M:%S') END AS modified
+FROM o
+"""
