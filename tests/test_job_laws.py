@@ -229,3 +229,24 @@ def test_wordpress_stage_posts_come_from_detected_sites(spark, sf01):
         p = parsed[(r["record_id"], r["item"])]
         assert (p["post_id"], p["link"], p["title"]) == (r["post_id"], r["link"], r["title"])
         assert r["route"] in ("hidden", "visible")
+
+
+def test_sitemap_fetch_targets_laws(spark, sf01):
+    from crawlkit.functions.urls import reject_reason, url_key as key_rule
+    targets = {r["url_key"]: r for r in sites.sitemap_fetch_targets(spark, sf01).collect()}
+    files = read_table(spark, sf01, "site_files")
+    fetched = {r[0] for r in files.filter(reject_reason(F.col("url")).isNull()).select(
+        key_rule(F.col("url"))).collect()}
+    assert not (set(targets) & fetched)
+    robots = sites.robots_rules(spark, sf01).filter("directive = 'sitemap'").select(F.col("value").alias("u"))
+    index = sites.sitemap_entries(spark, sf01).filter("kind = 'sitemapindex'").select(F.col("loc").alias("u"))
+
+    def keys(df):
+        return {r[0]: r[1] for r in df.filter(reject_reason(F.col("u")).isNull()).select(
+            key_rule(F.col("u")), "u").collect()}
+
+    from_robots, from_index = keys(robots), keys(index)
+    for key, r in targets.items():
+        want = "both" if key in from_robots and key in from_index else ("robots" if key in from_robots else "index")
+        assert r["source"] == want
+    assert set(targets) == (set(from_robots) | set(from_index)) - fetched
