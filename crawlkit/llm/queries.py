@@ -6,7 +6,7 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from crawlkit.llm import decontamination, language, licenses, main_text as pages_text, mixing, secrets, sharding, simhash, tables, toxicity, vectors
+from crawlkit.llm import credentials, decontamination, language, licenses, main_text as pages_text, mixing, sharding, simhash, tables, toxicity, vectors
 
 SHARDS = 8
 
@@ -57,7 +57,7 @@ def text_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likely credentials in every document, from a ledger with one entry for each distinct text."""
-    new, join = secrets.scan_versions(_documents(spark, base_dir).select(F.col("doc_id").alias("path_id"), "text"))
+    new, join = credentials.scan_versions(_documents(spark, base_dir).select(F.col("doc_id").alias("path_id"), "text"))
     found = join(tables.kept(new))
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +29,7 @@ _ODD = re.escape("".join(STANDS_FOR))
 LEET = re.compile(rf"(?<![^\W_])[{_ODD}]*[^\W\d_]+[{_ODD}][{_ODD}\w]*|(?<!\S)[{_ODD}]+[^\W\d_][{_ODD}\w]*")
 #: Four or more single characters kept apart by one separator each, none of them part of a longer word.
 SPACED = re.compile(rf"(?<![\w{_ODD}])[\w{_ODD}](?:[ ._~-][\w{_ODD}]){{3,}}(?![\w{_ODD}])")
-REPEATED = re.compile(r"[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+REPEATED = re.compile(r"([^\W\d_])\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 #: Longer tokens are keys, addresses or noise rather than disguised words.
 LONGEST = 40
@@ -108,14 +107,17 @@ class Restorer:
         ends = ((cost + self.cost[((a * SYMBOLS + b) * SYMBOLS + c) * SYMBOLS], text) for (a, b, c), (cost, text) in paths.items())
         return min(ends)[1]
 
-    def words(self, text: str | None) -> set[str]:
-        """All distinct lower-case words of a text, and the restored form of disguised ones."""
+    def words(self, text: str | None, known: Iterable[str] = ()) -> set[str]:
+        """All distinct lower-case words of a text, and the restored form of disguised ones.
+
+        Spaced-out words run together, so ``known`` words are also looked for inside those.
+        """
         low = (text or "").lower()
         found = set(WORD.findall(low))
-        odd = {w for w in found if len(w) <= LONGEST and REPEATED.fullmatch(w)}
+        odd = {w for w in found if len(w) <= LONGEST and REPEATED.search(w)} if REPEATED.search(low) else set()
         odd |= {m.rstrip("!+|*$@(") if m[-2:-1] in STANDS_FOR else m for m in LEET.findall(low) if len(m) <= LONGEST}
-        odd |= {re.sub(r"[ ._~-]", "", m) for m in SPACED.findall(low) if len(m) <= 2 * LONGEST}
-        return found | {self.decode(w) for w in odd if w}
+        spaced = {self.decode(re.sub(r"[ ._~-]", "", m)) for m in SPACED.findall(low)}
+        return found | {self.decode(w) for w in odd if w} | spaced | {w for s in spaced for w in known if w in s}
 
 
 def _smallest(text: str) -> np.ndarray:
@@ -193,7 +195,7 @@ def score(documents: DataFrame, restorer: Restorer, marks: dict[str, float], bas
             scores = []
             for text in batch["text"]:
                 doubt = 1 - base / 10
-                for w in known.keys() & own.words(text.as_py()):
+                for w in known.keys() & own.words(text.as_py(), known):
                     doubt *= 1 - known[w]
                 scores.append(1 - doubt)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema.names)
