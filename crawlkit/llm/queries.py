@@ -36,10 +36,9 @@ def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out from learning."""
     documents = _documents(spark, base_dir).select("doc_id", "text")
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select(F.col("doc_id").alias("labelled"), "toxic")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(_bucket(3) != 1)
     restorer = toxicity.Restorer(toxicity.letter_counts(documents))
-    learn = documents.where(_bucket(3) != 1).join(labels.where("toxic is not null"), F.col("doc_id") == F.col("labelled"))
-    marks, base = toxicity.learn_words(learn, restorer)
+    marks, base = toxicity.learn_words(documents, labels, restorer)
     return toxicity.score(documents, restorer, marks, base).select(
         "doc_id", (_bucket(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -130,21 +130,24 @@ def _smallest(text: str) -> np.ndarray:
 _ODDS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-def learn_words(labelled: DataFrame, restorer: Restorer, most_docs: int = 12_000, chance: float = 0.01) -> tuple[dict[str, float], float]:
+def learn_words(documents: DataFrame, labels: DataFrame, restorer: Restorer, most_docs: int = 12_000,
+                chance: float = 0.01) -> tuple[dict[str, float], float]:
     """Words that mark toxic texts, each with its share of toxic texts, and the base rate.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic``.  Fits on at most about ``most_docs``
-    documents of each class, chosen by a hash of doc_id over the whole table.  Near copies
-    in the sample count once.  A word counts if its toxic texts are too many to be chance,
-    given how many words there are, and its texts are mostly toxic.
+    Learns from the texts of ``documents`` that ``labels(doc_id, toxic)`` names.  Fits on at
+    most about ``most_docs`` documents of each class, chosen by a hash of doc_id over all
+    labels; their ids are few enough to send to every task, so no text is shuffled.  Near
+    copies in the sample count once.  A word counts if its toxic texts are too many to be
+    chance, given how many words there are, and at least 95 of 100 of its texts are toxic.
     """
-    spark = labelled.sparkSession
-    known = labelled.where("toxic in (0, 1) and text is not null")
-    sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    spark = documents.sparkSession
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = dict(known.groupBy("toxic").count().collect())
     if not sizes.get(1):
         return {}, 0.0
     share = F.when(F.col("toxic") == 1, min(1.0, most_docs / sizes[1])).otherwise(min(1.0, most_docs / max(1, sizes.get(0, 0))))
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("tox")), F.lit(1 << 20)) < share * (1 << 20))
+    ids = known.where(F.pmod(F.xxhash64("doc_id", F.lit("tox")), F.lit(1 << 20)) < share * (1 << 20))
+    sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     model = spark.sparkContext.broadcast(restorer.cost)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +158,7 @@ def learn_words(labelled: DataFrame, restorer: Restorer, most_docs: int = 12_000
             marks = np.array([_smallest(x.as_py()) for x in batch["text"]], np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(words, pa.list_(pa.string())), *map(pa.array, marks.T)], ["doc_id", "toxic", "words", "m0", "m1", "m2"])
 
-    texts = kept(sample.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(
+    texts = kept(sample.select("doc_id", "toxic", "text").mapInArrow(
         run, "doc_id long, toxic int, words array<string>, m0 long, m1 long, m2 long"))
     single = texts.drop("words")
     for mark in ("m0", "m1", "m2"):  # near copies share one of the marks nearly always
@@ -171,7 +174,7 @@ def learn_words(labelled: DataFrame, restorer: Restorer, most_docs: int = 12_000
     even = n_toxic / max(1, n_toxic + n_clean)
     vocabulary = counted.count()
     enough = math.log(max(2, vocabulary) / chance) / -math.log(min(0.95, max(even, 1e-6)))
-    chosen = counted.where((F.col("bad") >= max(3.0, enough)) & (bad / (bad + good) >= 0.8)).select(
+    chosen = counted.where((F.col("bad") >= max(3.0, enough)) & (bad / (bad + good) >= 0.95)).select(
         "word", (bad / (bad + good)).alias("p"), "bad").collect()
     return {r["word"]: min(0.999, (r["p"] * r["bad"] + base) / (r["bad"] + 1)) for r in chosen}, base
 
