@@ -104,8 +104,11 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 2000)
     """
     spark = labelled.sparkSession
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = rows.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    sizes = dict(rows.groupBy("lang").count().collect())  # one number for each language
+    if not sizes:
+        return [], np.ones((len(pieces) + 1, 0))
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)]), F.col("lang"))
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < share * (1 << 20))
     start = np.array([4.0 ** -len(p) for p in pieces] + [1e-6])[:, None]
     model = spark.sparkContext.broadcast((pieces, start))
 
@@ -124,7 +127,7 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 2000)
     langs = sorted(found["lang"].unique())
     table = np.full((len(pieces) + 1, len(langs)), 0.01)
     table[found["piece"], [langs.index(x) for x in found["lang"]]] += found["n"]
-    return langs, table / table.sum(0) if langs else table
+    return langs, table / table.sum(0)
 
 
 def identify(documents: DataFrame, langs: list[str], table: np.ndarray, pieces: list[str]) -> DataFrame:

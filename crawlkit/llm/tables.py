@@ -26,7 +26,7 @@ def let(value: Column, body) -> Column:
 
 
 def with_offset(df: DataFrame, keys: list[str], order: list, size: str | Column, name: str,
-                rows_per_bucket: int = 50_000) -> DataFrame:
+                rows_per_bucket: int = 5_000) -> DataFrame:
     """Adds ``name``: the sum of ``size`` over the rows before this one in its group of ``keys``.
 
     ``order`` decides the order and must hold a hash that spreads the rows: its first
