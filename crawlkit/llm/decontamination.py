@@ -16,7 +16,7 @@ FILTER_BITS = 1 << 20
 
 def _template(text: Column) -> Column:
     """``text`` with one typed placeholder for each number, name and unit of measure, in lower case."""
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}\p{M}]*", NAME)
+    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*", NAME)
     text = F.regexp_replace(text, r"\d[\d.,]*", NUMBER)
     text = F.regexp_replace(text, rf"(?i)0 ?(?:{UNITS})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
     return F.lower(text)

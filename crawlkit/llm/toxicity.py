@@ -115,7 +115,7 @@ class Restorer:
         low = (text or "").lower()
         found = set(WORD.findall(low))
         odd = {w for w in found if len(w) <= LONGEST and REPEATED.search(w)} if REPEATED.search(low) else set()
-        odd |= {m.rstrip("!+|*$@(") if m[-2:-1] in STANDS_FOR else m for m in LEET.findall(low) if len(m) <= LONGEST}
+        odd |= {m.rstrip("!|*(+") for m in LEET.findall(low) if len(m) <= LONGEST}
         spaced = {self.decode(re.sub(r"[ ._~-]", "", m)) for m in SPACED.findall(low)}
         return found | {self.decode(w) for w in odd if w} | spaced | {w for s in spaced for w in known if w in s}
 
