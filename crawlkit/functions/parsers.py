@@ -376,11 +376,13 @@ def resolve_link(href: str, base: str) -> str | None:
     try:
         target = urljoin(base, href)
         parts = urlsplit(target)
+        path = urlsplit(urljoin("http://host/", parts.path)).path if "/." in parts.path and parts.path[:2] != "//" else parts.path
     except ValueError:
         return None
     if parts.scheme.lower() not in ("http", "https"):
         return None
-    return urlunsplit((parts.scheme, parts.netloc, parts.path, parts.query, ""))
+    found = urlunsplit((parts.scheme, parts.netloc, path, parts.query, ""))
+    return found + "?" if "?" in href.split("#")[0] and not parts.query else found
 
 
 def link_host(target: str) -> str | None:

@@ -38,12 +38,13 @@ def accepted_records(crawl: DataFrame) -> DataFrame:
     Columns follow the curated table: ``url_key`` first, the crawl columns,
     then ``host`` and ``content_hash``.
     """
-    rows = distinct_records(crawl).filter(reject_reason(F.col("url")).isNull())
+    rows = crawl.filter(reject_reason(F.col("url")).isNull())
     keyed = rows.withColumn("url_key", url_key(F.col("url")))
     keyed = keyed.withColumn("host", key_host(F.col("url_key"))).withColumn(
         "content_hash", sha256_hex(F.col("body"))
     )
-    return keyed.select(*schemas.CURATED_COLUMNS)
+    # copies go after hashing, so jobs that need only the hash never shuffle a body
+    return distinct_records(keyed.select(*schemas.CURATED_COLUMNS))
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[str] = NEWEST_FIRST,

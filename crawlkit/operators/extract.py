@@ -166,8 +166,9 @@ def sitemap_entries(files: DataFrame) -> DataFrame:
 
 
 def errors_of(documents: DataFrame) -> DataFrame:
-    """Per-file errors: unpack failures, and documents that are not well-formed sitemaps."""
-    err = F.coalesce(F.col("error"), F.col("parse_error"))
+    """Per-file errors: unpack failures, and documents that are not well-formed sitemaps (robots files aren't meant to be)."""
+    robots = F.coalesce(key_path(url_key(F.col("url"))) == "/robots.txt", F.lit(False))
+    err = F.coalesce(F.col("error"), F.when(~robots, F.col("parse_error")))
     return documents.filter(err.isNotNull()).select("file_id", "url", err.alias("error"))
 
 
@@ -218,7 +219,7 @@ def parse_robots(files: DataFrame) -> DataFrame:
 def _robots_regex(value: Column) -> Column:
     anchored = value.endswith("$")
     body = F.when(anchored, F.expr("substring(value, 1, length(value) - 1)")).otherwise(value)
-    pieces = F.transform(F.split(body, r"\*", -1), lambda p: F.concat(F.lit(r"\Q"), p, F.lit(r"\E")))
+    pieces = F.transform(F.split(body, r"\*", -1), lambda p: F.concat(F.lit(r"\Q"), F.replace(p, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     return F.concat(F.lit("^"), F.array_join(pieces, ".*"), F.when(anchored, F.lit("$")).otherwise(F.lit("")))
 
 

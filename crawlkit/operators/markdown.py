@@ -24,8 +24,10 @@ _NUMBERED = f"^{_WS}*[0-9]+\\.{_WS}"
 _HEADING = r"(?s)^(#{1,4}) (.*)$"
 _BOLD = r"(?s)\*\*(.+?)\*\*"
 _CODE = r"(?s)`(.+?)`"
-_MARK_A = "\u0001"
-_MARK_B = "\u0002"
+# Cuts between spans.  A text's own U+0002 is written as the third of these while spans are cut.
+_MARK_A = "\u0002a"
+_MARK_B = "\u0002b"
+_OWN = "\u0002c"
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -177,7 +179,8 @@ def markdown_tables(blocks: DataFrame) -> DataFrame:
 def inline_spans(blocks: DataFrame) -> DataFrame:
     """Plain, bold and code spans of every paragraph; bold is cut first, so code inside bold stays bold."""
     paras = blocks.filter(F.col("kind") == "paragraph").select("doc_id", "block_no", "text")
-    marked = F.regexp_replace(F.col("text"), r"(?s)\*\*(.*?)\*\*", f"{_MARK_A}$1{_MARK_A}")
+    text = F.replace("text", F.lit("\u0002"), F.lit(_OWN))
+    marked = F.regexp_replace(text, r"(?s)\*\*(.*?)\*\*", f"{_MARK_A}$1{_MARK_A}")
     outer = paras.select("doc_id", "block_no", F.posexplode(F.split(marked, _MARK_A, -1)).alias("i", "piece"))
     bold = outer.filter(F.col("i") % 2 == 1).select("doc_id", "block_no", "i", F.lit(0).alias("j"),
                                                     F.lit("bold").alias("style"), F.col("piece").alias("text"))
@@ -188,7 +191,7 @@ def inline_spans(blocks: DataFrame) -> DataFrame:
     spans = bold.unionByName(inner.select("doc_id", "block_no", "i", "j", "style", "text")).filter(F.col("text") != "")
     w = Window.partitionBy("doc_id", "block_no").orderBy("i", "j")
     return spans.withColumn("span_no", F.row_number().over(w).cast("int")).select(
-        "doc_id", "block_no", "span_no", "style", "text")
+        "doc_id", "block_no", "span_no", "style", F.replace("text", F.lit(_OWN), F.lit("\u0002")).alias("text"))
 
 
 def plain_text(blocks: DataFrame, escape: bool = True) -> DataFrame:

@@ -167,6 +167,8 @@ def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.lit(r).cast("int").alias("round_id"), "action", F.col("n").cast("long").alias("n"))
         )
         existing = snap.select(*schemas.CURATED_COLUMNS)
+    if not counts:
+        return spark.createDataFrame([], "round_id int, action string, n bigint")
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

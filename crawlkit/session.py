@@ -85,6 +85,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     earlier run is reading.
     """
     path = f"{shared_base(spark)}/crawlkit/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
+    if path.startswith("file:") or path.startswith("/") and _is_local(spark):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
