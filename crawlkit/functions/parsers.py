@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import re
 import zlib
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit, urlunsplit
 from xml.etree import ElementTree
@@ -187,6 +188,9 @@ def normalize_space(parts: list[str]) -> str:
 
 
 class _PageParser(HTMLParser):
+    # content up to the end tag is text; the two last also hold character references
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, bool]] = []
@@ -196,8 +200,9 @@ class _PageParser(HTMLParser):
         self.in_title = False
         self.lang: str | None = None
         self.seen_html = False
-        self.text: list[str] = []
-        self.hidden: list[str] = []
+        self.root_attrs: dict[str, dict[str, str | None]] = {"html": {}, "body": {}}
+        self.nodes: list[tuple[bool, list[str]]] = []  # text nodes: hidden, and the pieces they came in
+        self.node_open = False  # whether more text belongs to the last node
         self.links: list[str] = []
         self.items: list[tuple[str, str | None, str | None, str | None]] = []
         self.raw: str | None = None
@@ -207,6 +212,11 @@ class _PageParser(HTMLParser):
     def _hidden_now(self) -> bool:
         return bool(self.stack) and self.stack[-1][1]
 
+    def body_text(self, hidden: bool) -> list[str]:
+        """The text nodes inside (or outside) hidden elements, in page order."""
+        all_hidden = any(_is_hidden(a) for a in self.root_attrs.values())
+        return ["".join(parts) for inside, parts in self.nodes if (inside or all_hidden) == hidden]
+
     def _pop_to(self, tag: str, stop: set[str]) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
             t = self.stack[i][0]
@@ -229,6 +239,8 @@ class _PageParser(HTMLParser):
         a: dict[str, str | None] = {}
         for k, v in attrs:
             a.setdefault(k, v)
+        if tag in self.root_attrs:  # a repeated tag only adds attributes that the first lacks
+            self.root_attrs[tag] = a | self.root_attrs[tag]
         if tag == "html":
             if not self.seen_html:
                 self.seen_html = True
@@ -240,6 +252,7 @@ class _PageParser(HTMLParser):
             return
         if tag == "head":
             return
+        self.node_open = False
         if not self.in_body and tag not in _HEAD_ONLY:
             self.in_body = True
         if tag in _CLOSES_P:
@@ -293,12 +306,20 @@ class _PageParser(HTMLParser):
             self.title_done = True
         if tag in ("html", "body", "head"):
             return
+        depth = len(self.stack)
         self._pop_to(tag, set())
+        if len(self.stack) < depth or tag in ("p", "br"):  # other stray end tags leave the text node whole
+            self.node_open = False
+
+    def handle_comment(self, data: str) -> None:
+        self.node_open = False
 
     def handle_data(self, data: str) -> None:
         if self.raw is not None:
             self.raw_parts.append(data)
             return
+        if self.cdata_elem:
+            data = unescape(data)
         if self.in_title and self.title is not None:
             self.title.append(data)
             if not self.in_body:
@@ -307,7 +328,10 @@ class _PageParser(HTMLParser):
             if not data.strip():
                 return
             self.in_body = True
-        (self.hidden if self._hidden_now() else self.text).append(data)
+        if not self.node_open:
+            self.nodes.append((self._hidden_now(), []))
+            self.node_open = True
+        self.nodes[-1][1].append(data)
 
     def _jsonld(self, raw: str) -> None:
         try:
@@ -325,6 +349,8 @@ class _PageParser(HTMLParser):
             self._jsonld("".join(self.raw_parts))
         self.raw = None
         super().close()
+        if self.cdata_elem in ("title", "textarea"):  # never closed: the rest of the page is its text
+            self.handle_data(self.rawdata)
 
 
 class RawNumber(str):
@@ -417,10 +443,10 @@ def parse_page(html: str | None, base_key: str | None = None, base_host: str | N
             links.append((pos, href, target, internal))
     items = [(i + 1, *it) for i, it in enumerate(p.items)]
     return {
-        "title": normalize_space(p.title) if p.title is not None else None,
+        "title": normalize_space(["".join(p.title)]) if p.title is not None else None,
         "lang": p.lang,
-        "text": normalize_space(p.text),
-        "hidden_text": normalize_space(p.hidden),
+        "text": normalize_space(p.body_text(hidden=False)),
+        "hidden_text": normalize_space(p.body_text(hidden=True)),
         "links": links,
         "items": items,
         "error": error,

@@ -32,19 +32,28 @@ def distinct_records(crawl: DataFrame, parallelism: int | None = None) -> DataFr
     return crawl.dropDuplicates(["record_id"])
 
 
-def accepted_records(crawl: DataFrame) -> DataFrame:
-    """Distinct crawl rows with a usable URL, keyed, with host and ``content_hash`` added.
+def keyed_records(crawl: DataFrame) -> DataFrame:
+    """Crawl rows with a usable URL, keyed, with host and ``content_hash`` added; copies stay.
 
     Columns follow the curated table: ``url_key`` first, the crawl columns,
-    then ``host`` and ``content_hash``.
+    then ``host`` and ``content_hash``.  Merges take these rows as they are:
+    copies of a record are equal, so keeping the best row per key removes them
+    and page bodies are shuffled once.
     """
     rows = crawl.filter(reject_reason(F.col("url")).isNull())
     keyed = rows.withColumn("url_key", url_key(F.col("url")))
     keyed = keyed.withColumn("host", key_host(F.col("url_key"))).withColumn(
         "content_hash", sha256_hex(F.col("body"))
     )
-    # copies go after hashing, so jobs that need only the hash never shuffle a body
-    return distinct_records(keyed.select(*schemas.CURATED_COLUMNS))
+    return keyed.select(*schemas.CURATED_COLUMNS)
+
+
+def accepted_records(crawl: DataFrame) -> DataFrame:
+    """:func:`keyed_records` with one row per ``record_id``.
+
+    Copies go after hashing, so jobs that need only the hash never shuffle a body.
+    """
+    return distinct_records(keyed_records(crawl))
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[str] = NEWEST_FIRST,

@@ -283,14 +283,14 @@ def wordpress_marked(body: Column) -> Column:
 
 
 def detect_wordpress(pages: DataFrame) -> DataFrame:
-    """Per host: ``pages``, ``marked_pages`` and ``is_wordpress``.
+    """Per host of ``pages(host, marked)``: ``pages``, ``marked_pages`` and ``is_wordpress``.
 
+    ``marked`` comes from :func:`wordpress_marked`; taking it at the scan keeps bodies out of every shuffle.
     Counting is a plain aggregation with map-side combining, so a host with
     millions of pages costs one partial count per task.
     """
-    marked = pages.select("host", wordpress_marked(F.col("body")).alias("_m"))
-    return marked.groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("_m").alias("marked_pages")
+    return pages.groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("marked").alias("marked_pages")
     ).withColumn("is_wordpress", F.col("marked_pages") > 0)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from crawlkit.functions import parsers
 from crawlkit.operators.extract import with_parsed_columns
+from crawlkit.session import shared_base
 
 _FLAT_DDL = "leaves array<struct<item:int,path:string,json_type:string,value:string>>"
 
@@ -53,32 +54,36 @@ def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
 def describe_numeric(values: DataFrame, by: str = "path", value: str = "v") -> DataFrame:
     """Count, mean, sample deviation, min, linearly interpolated quartiles and max per group.
 
-    Moments come from one partial aggregation.  Quartiles are exact: values
-    are ranked within their group by a sort that can spill, and only the two
-    order statistics around each quartile position are kept, so no group is
-    ever held as one in-memory list.
+    Moments come from one partial aggregation.  Quartiles are exact: equal
+    values are counted first, the distinct ones are range-partitioned by group
+    and value, and running counts within each partition plus the counts of the
+    partitions before it give every value its ranks.  A group that holds most
+    rows is so spread over many tasks.
     """
+    spark = values.sparkSession
+    shared_base(spark)
     vals = values.filter(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
     stats = vals.groupBy(by).agg(
         F.count(F.lit(1)).alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
         F.min("_v").alias("min"), F.max("_v").alias("max"))
-    ranked = vals.withColumn("_r", F.row_number().over(Window.partitionBy(by).orderBy("_v")) - 1)
-    ranked = ranked.join(stats.select(by, "count"), by)
-    qs = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    pos = {k: (F.col("count") - 1) * F.lit(p) for k, p in qs.items()}
-    wanted = F.lit(False)
-    for k in qs:
-        wanted = wanted | (F.col("_r") == F.floor(pos[k])) | (F.col("_r") == F.ceil(pos[k]))
-    picks = ranked.filter(wanted)
-    aggs = []
-    for k in qs:
-        aggs.append(F.max(F.when(F.col("_r") == F.floor(pos[k]), F.col("_v"))).alias(f"_{k}_lo"))
-        aggs.append(F.max(F.when(F.col("_r") == F.ceil(pos[k]), F.col("_v"))).alias(f"_{k}_hi"))
-        aggs.append(F.first(pos[k] - F.floor(pos[k])).alias(f"_{k}_f"))
-    qdf = picks.groupBy(by).agg(*aggs)
-    out = stats.join(qdf, by)
-    for k in qs:
-        lo, hi, fr = F.col(f"_{k}_lo"), F.col(f"_{k}_hi"), F.col(f"_{k}_f")
-        out = out.withColumn(k, lo + (hi - lo) * fr)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    pieces = vals.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(n, by, "_v")
+    # written once, so both uses see the same partitions
+    pieces = pieces.withColumn("_piece", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.groupBy(by, "_piece").agg(F.sum("_n").alias("_rows")).select(
+        by, "_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    running = F.sum("_n").over(Window.partitionBy(by, "_piece").orderBy("_v"))
+    ranked = pieces.withColumn("_end", running).join(offsets, [by, "_piece"]).join(stats.select(by, "count"), by)
+    ranked = ranked.withColumn("_end", F.col("_end") + F.col("_offset"))
+    at = lambda rank: (rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end"))
+    pos = {k: (F.col("count") - 1) * F.lit(p) for k, p in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()}
+    picks = ranked.groupBy(by).agg(*[
+        F.max(F.when(at(edge(p)), F.col("_v"))).alias(f"_{k}_{end}")
+        for k, p in pos.items() for end, edge in (("lo", F.floor), ("hi", F.ceil))])
+    out = stats.join(picks, by)
+    for k, p in pos.items():
+        lo, hi = F.col(f"_{k}_lo"), F.col(f"_{k}_hi")
+        out = out.withColumn(k, lo + (hi - lo) * (p - F.floor(p)))
     std = F.when(F.col("count") > 1, F.col("std"))
     return out.select(by, F.col("count").cast("long"), "mean", std.alias("std"), "min", "q25", "q50", "q75", "max")

@@ -16,6 +16,9 @@ from crawlkit.sources.tables import read_crawl, read_snapshot, read_table, write
 
 # First instant of crawl round 1; round r starts r - 1 days later.
 ROUND_ONE_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+# Uncompressed bytes that one written file should hold, and what a row's columns beside the body take.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+ROW_BYTES = 300
 
 
 def _crawl(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def merge_into_snapshot(spark: SparkSession, existing: DataFrame, incoming: Data
 def crawl_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the crawl batch into the curated snapshot; one row per key with its action."""
     out = new_output_dir(spark, "crawl_upsert")
-    snap = merge_into_snapshot(spark, _curated(spark, base_dir), incoming_batch(_crawl(spark, base_dir)), out)
+    snap = merge_into_snapshot(spark, _curated(spark, base_dir), curate.keyed_records(_crawl(spark, base_dir)), out)
     return snap.select("url_key", "host", "action", "record_id", "fetched_at", "content_hash")
 
 
@@ -200,12 +203,14 @@ def _status_class(status: F.Column) -> F.Column:
 
 def fetch_status_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetches and body bytes per host and status class."""
-    rows = curate.distinct_records(_crawl(spark, base_dir).select("record_id", "url", "status", "body"))
+    crawl = _crawl(spark, base_dir).select(
+        "record_id", "url", "status", F.coalesce(F.octet_length("body"), F.lit(0)).alias("_bytes"))
+    rows = curate.distinct_records(crawl)
     rows = rows.filter(reject_reason(F.col("url")).isNull())
     rows = rows.select(
         key_host(url_key(F.col("url"))).alias("host"),
         _status_class(F.col("status")).alias("status_class"),
-        F.coalesce(F.octet_length("body"), F.lit(0)).alias("_bytes"),
+        "_bytes",
     )
     return rows.groupBy("host", "status_class").agg(
         F.count(F.lit(1)).alias("fetches"), F.sum("_bytes").cast("long").alias("bytes")
@@ -214,7 +219,8 @@ def fetch_status_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_round_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per crawl round: rows, distinct records, copies, rejects, late fetches, hosts, bytes."""
-    crawl = _crawl(spark, base_dir).select("record_id", "round_id", "url", "fetched_at", "body")
+    crawl = _crawl(spark, base_dir).select("record_id", "round_id", "url", "fetched_at",
+                                           F.octet_length("body").alias("_bytes"))
     raw = crawl.groupBy("round_id").agg(F.count(F.lit(1)).alias("rows"))
     rows = curate.distinct_records(crawl)
     reason = reject_reason(F.col("url"))
@@ -224,7 +230,7 @@ def crawl_round_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         reason.isNotNull().alias("_rej"),
         (F.col("fetched_at") < start).alias("_late"),
         F.when(reason.isNull(), key_host(url_key(F.col("url")))).alias("_host"),
-        F.octet_length("body").alias("_bytes"),
+        "_bytes",
     )
     per = rows.groupBy("round_id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -244,15 +250,16 @@ def crawl_round_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_urls_per_host(spark: SparkSession, base_dir: str, small_limit: int = 100) -> DataFrame:
     """Estimated distinct URL keys per host; exact for hosts with at most ``small_limit`` keys.
 
-    A HyperLogLog sketch (1% relative deviation) is built per host with
-    map-side combining.  Hosts whose sketch is below a safe margin above the
-    limit are then counted exactly over their own rows only, so the exact pass
-    never touches the large hosts.
+    A HyperLogLog sketch (under 1% relative deviation) is built per host with
+    map-side combining; it starts small and grows with the host, and copies of
+    a record don't change it.  Hosts whose sketch is below a safe margin above
+    the limit are then counted exactly over their own rows only, so the exact
+    pass never touches the large hosts.
     """
-    rows = curate.distinct_records(_crawl(spark, base_dir).select("record_id", "url"))
+    rows = _crawl(spark, base_dir).select("url")
     rows = rows.filter(reject_reason(F.col("url")).isNull()).withColumn("url_key", url_key(F.col("url")))
     rows = rows.select(key_host(F.col("url_key")).alias("host"), "url_key")
-    est = rows.groupBy("host").agg(F.approx_count_distinct("url_key", 0.01).alias("_hll"))
+    est = rows.groupBy("host").agg(F.hll_sketch_estimate(F.hll_sketch_agg("url_key", 14)).alias("_hll"))
     margin = int(small_limit * 1.5) + 10
     small = est.filter(F.col("_hll") <= margin).select("host")
     exact = rows.join(small, "host", "left_semi").groupBy("host").agg(F.countDistinct("url_key").alias("_exact"))
@@ -267,9 +274,10 @@ def approx_urls_per_host(spark: SparkSession, base_dir: str, small_limit: int =
 def snapshot_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the merged snapshot partitioned by UTC fetch date into a new folder; read it back."""
     out = new_output_dir(spark, "snapshot_partitioned_write")
-    merged = curate.upsert(_curated(spark, base_dir), incoming_batch(_crawl(spark, base_dir)))
+    merged = curate.upsert(_curated(spark, base_dir), curate.keyed_records(_crawl(spark, base_dir)))
     dated = merged.drop("action").withColumn("fetch_date", F.to_date(F.col("fetched_at")))
-    write_snapshot(dated, f"{out}/snapshot", partition_by=["fetch_date"])
+    # gathers each date's rows and splits or joins tasks by their measured size, so files follow the data
+    write_snapshot(dated.hint("rebalance", "fetch_date"), f"{out}/snapshot", partition_by=["fetch_date"])
     back = spark.read.option("basePath", f"{out}/snapshot").parquet(f"{out}/snapshot")
     return back.select("url_key", "host", "fetched_at", "content_hash", "fetch_date")
 
@@ -279,7 +287,8 @@ def curated_zorder_layout(spark: SparkSession, base_dir: str, n_files: int | Non
     out = new_output_dir(spark, "curated_zorder_layout")
     curated = _curated(spark, base_dir)
     z = curate.zorder(curated)
-    files = n_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    size = F.sum(F.coalesce(F.octet_length("body"), F.lit(0)).cast("long") + ROW_BYTES)
+    files = n_files or -(-(curated.agg(size).first()[0] or 1) // TARGET_FILE_BYTES)
     curate.write_zordered(z, f"{out}/layout", files)
     back = spark.read.parquet(f"{out}/layout")
     return back.select("url_key", F.col("host_rank").cast("long"), F.col("hour_rank").cast("long"), "z")

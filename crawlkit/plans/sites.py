@@ -161,16 +161,19 @@ def seed_files_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- WordPress
 
 
+def _fetched_pages(crawl: DataFrame) -> DataFrame:
+    return crawl.filter(F.col("stage").isin("dom", "urls") & (F.col("status") == 200) & F.col("body").isNotNull())
+
+
 def _dom_pages(crawl: DataFrame) -> DataFrame:
-    rows = crawl.filter(F.col("stage").isin("dom", "urls") & (F.col("status") == 200) & F.col("body").isNotNull())
-    return curate.distinct_records(rows, extract.python_parallelism(crawl.sparkSession))
+    return curate.distinct_records(_fetched_pages(crawl), extract.python_parallelism(crawl.sparkSession))
 
 
 def _wordpress_sites(crawl: DataFrame) -> DataFrame:
-    pages = _dom_pages(crawl.select("record_id", "url", "stage", "status", "body"))
-    pages = pages.filter(reject_reason(F.col("url")).isNull()).withColumn(
-        "host", key_host(url_key(F.col("url"))))
-    return extract.detect_wordpress(pages)
+    pages = _fetched_pages(crawl).filter(reject_reason(F.col("url")).isNull()).select(
+        "record_id", key_host(url_key(F.col("url"))).alias("host"),
+        extract.wordpress_marked(F.col("body")).alias("marked"))
+    return extract.detect_wordpress(curate.distinct_records(pages))
 
 
 def wordpress_sites(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from crawlkit.plans import crawl, fleet, monitoring, sites
@@ -46,3 +48,14 @@ def test_jvm_only_jobs_have_no_python_stage(spark, sf01, job):
 def test_per_host_ranking_limits_groups_before_the_shuffle(spark, sf01):
     plan = _plan(sites.url_prioritization(spark, sf01))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [crawl.upsert_action_counts, crawl.crawl_dedup, crawl.content_duplicates,
+                                 crawl.fetch_status_by_host, crawl.crawl_round_summary, crawl.approx_urls_per_host,
+                                 sites.wordpress_sites, sites.wordpress_api_targets])
+def test_page_bodies_are_never_shuffled(spark, sf01, job):
+    df = job(spark, sf01)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    inputs = re.findall(r"\(\d+\) Exchange\nInput[^\n]*", text)
+    assert inputs and not any(re.search(r"\bbody#", line) for line in inputs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crawlkit.operators import profile
@@ -35,3 +37,12 @@ def test_read_text_and_lines(spark, tmp_path):
     lines = to_lines(docs).withColumn("name", F.regexp_extract("path", r"([^/]+)$", 1)).select(
         "name", "line_no", "line").orderBy("name", "line_no").collect()
     assert [tuple(r) for r in lines] == [("a.md", 1, "x"), ("a.md", 2, "y"), ("a.md", 3, "")]
+
+
+def test_quartiles_of_a_group_spread_over_many_partitions(spark):
+    rng = np.random.default_rng(5)
+    groups = {"hot": rng.integers(0, 900, 5000) / 7, "ties": np.repeat(3.0, 500), "few": np.array([1.0, 9.0])}
+    rows = [(k, float(v)) for k, vs in groups.items() for v in vs]
+    out = {r["path"]: r for r in profile.describe_numeric(spark.createDataFrame(rows, "path string, v double")).collect()}
+    for k, vs in groups.items():
+        assert [out[k][q] for q in ("q25", "q50", "q75")] == pytest.approx(np.quantile(vs, [0.25, 0.5, 0.75]).tolist())

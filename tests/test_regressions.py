@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crawlkit.functions.parsers import resolve_link
+from crawlkit.functions.parsers import parse_page, resolve_link
 from crawlkit.operators import markdown
 from crawlkit.operators.extract import _robots_regex
 from crawlkit.plans import streams
@@ -72,3 +72,13 @@ def test_spans_of_text_with_control_characters(spark):
     found = markdown.inline_spans(rows).orderBy("span_no").collect()
     assert [(r.style, r.text) for r in found] == [
         ("plain", "one\u0001 "), ("bold", "two\u0002a"), ("plain", " "), ("code", "three\u0002"), ("plain", " end")]
+
+
+def test_page_text_keeps_text_nodes_whole_and_hides_hidden_roots():
+    page = parse_page
+    assert page("<body>a<3 b</x>c<i>d</i></body>")["text"] == "a<3 bc d"
+    assert page("<title>a<b>c &amp; d</title><p>t")["title"] == "a<b>c & d"
+    assert page("<title>a<b>c &amp; d</title><p>t")["text"] == "t"
+    assert page("<p>t<textarea>&lt;b>")["text"] == "t <b>"
+    for html in ("<html hidden><body>x", "<body style='Display: none'>x", "<p>x<body hidden>"):
+        assert (page(html)["text"], page(html)["hidden_text"]) == ("", "x")
