@@ -17,11 +17,6 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
-def utf8_len(col: Column) -> Column:
-    """UTF-8 byte length of a string column (null stays null)."""
-    return F.octet_length(col)
-
-
 def sha256_hex(col: Column) -> Column:
     """Lowercase hex SHA-256 of the UTF-8 bytes of a string (or of a binary); null for null."""
     return F.sha2(col, 256)

@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crawlkit import schemas
 from crawlkit.functions.urls import key_host, reject_reason, url_key
-from crawlkit.operators import curate
+from crawlkit.operators import curate, urls
 from crawlkit.session import new_output_dir
-from crawlkit.sources.tables import read_crawl, read_snapshot, read_table, write_crawl, write_snapshot
+from crawlkit.sources.tables import read_crawl, read_table, write_crawl, write_snapshot
 
 # First instant of crawl round 1; round r starts r - 1 days later.
 ROUND_ONE_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -32,24 +32,18 @@ def _curated(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct fetch with ``valid`` and the first ``reject_reason``."""
     rows = curate.distinct_records(_crawl(spark, base_dir).select("record_id", "url"))
-    reason = reject_reason(F.col("url"))
-    return rows.select("record_id", "url", reason.isNull().alias("valid"), reason.alias("reject_reason"))
+    return urls.validate_urls(rows).select("record_id", "url", "valid", "reject_reason")
 
 
 def url_key_derivation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge key and host of every valid distinct fetch."""
     rows = curate.distinct_records(_crawl(spark, base_dir).select("record_id", "url"))
-    rows = rows.filter(reject_reason(F.col("url")).isNull()).withColumn("url_key", url_key(F.col("url")))
-    return rows.select("record_id", "url_key", key_host(F.col("url_key")).alias("host"))
+    return urls.with_url_key(rows.filter(reject_reason(F.col("url")).isNull())).select("record_id", "url_key", "host")
 
 
 def _ingest_rows(crawl: DataFrame) -> DataFrame:
-    rows = curate.distinct_records(crawl)
-    reason = reject_reason(F.col("url"))
-    key = F.when(reason.isNull(), url_key(F.col("url")))
-    return rows.withColumn("reject_reason", reason).withColumn("accepted", reason.isNull()).withColumn(
-        "url_key", key
-    ).withColumn("host", key_host(F.col("url_key")))
+    rows = urls.validate_urls(curate.distinct_records(crawl)).withColumnRenamed("valid", "accepted")
+    return urls.with_url_key(rows)
 
 
 def ingest_batch(spark: SparkSession, batch_path: str, raw_store: str, quarantine: str) -> DataFrame:
@@ -294,12 +288,6 @@ def curated_zorder_layout(spark: SparkSession, base_dir: str, n_files: int | Non
     return back.select("url_key", F.col("host_rank").cast("long"), F.col("hour_rank").cast("long"), "z")
 
 
-def read_curated_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Load a snapshot folder written by these jobs as a curated table."""
-    return read_snapshot(spark, path)
-
-
-
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 # Python's whitespace set as an RE2 class (same characters as the Spark rule).

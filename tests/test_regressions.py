@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from crawlkit.functions.parsers import parse_page, resolve_link
 from crawlkit.operators import markdown
 from crawlkit.operators.extract import _robots_regex
-from crawlkit.plans import streams
+from crawlkit.plans import sites, streams
+from crawlkit.sources.tables import read_snapshot, read_table, write_snapshot
 from crawlkit.streaming.store import BatchTable, CommitLog
 
 STREAMS = ["crawl_upsert_stream", "redelivery_dedup_stream", "monitor_stream_metrics", "taint_state_stream", "heartbeat_stream"]
@@ -82,3 +84,22 @@ def test_page_text_keeps_text_nodes_whole_and_hides_hidden_roots():
     assert page("<p>t<textarea>&lt;b>")["text"] == "t <b>"
     for html in ("<html hidden><body>x", "<body style='Display: none'>x", "<p>x<body hidden>"):
         assert (page(html)["text"], page(html)["hidden_text"]) == ("", "x")
+
+
+def test_robots_targets_name_a_host_whose_robots_file_was_never_fetched(spark, sf001, tmp_path):
+    host = sites.robots_allowed(spark, sf001).filter("rule is not null").agg(F.min("host")).first()[0]
+    files = read_table(spark, sf001, "site_files")
+    files.filter(~F.lower("url").rlike(rf"^https?://{re.escape(host)}(:\d+)?/robots\.txt")).write.parquet(
+        f"{tmp_path}/site_files.parquet")
+    read_table(spark, sf001, "crawl_records").write.parquet(f"{tmp_path}/crawl_records.parquet")
+    rows = sites.robots_fetch_targets(spark, str(tmp_path)).collect()
+    assert [r["host"] for r in rows] == [host]
+    assert rows[0]["url"].endswith(f"://{host}/robots.txt") and rows[0]["known_urls"] > 0
+
+
+def test_snapshot_partitioned_by_date_reads_back_whole(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "curated_pages")
+    write_snapshot(rows.withColumn("day", F.to_date("fetched_at")), f"{tmp_path}/s", partition_by=["day"])
+    back = read_snapshot(spark, f"{tmp_path}/s")
+    assert back.columns == rows.columns
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
