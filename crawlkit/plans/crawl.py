@@ -152,7 +152,7 @@ def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_output_dir(spark, "multi_round_upsert")
     crawl = _crawl(spark, base_dir)
     rounds = sorted(r[0] for r in crawl.select("round_id").distinct().collect())
-    incoming_batch(crawl).write.partitionBy("round_id").parquet(f"{out}/incoming")
+    curate.keyed_records(crawl).write.partitionBy("round_id").parquet(f"{out}/incoming")
     staged = spark.read.schema(_staged_schema()).parquet(f"{out}/incoming")
     existing = _curated(spark, base_dir)
     counts = []
