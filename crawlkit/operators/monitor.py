@@ -233,3 +233,22 @@ def latest_events(events: DataFrame, n: int = 20) -> DataFrame:
     top = events.orderBy(F.col("ts").desc(), F.col("event_id").desc()).limit(n)
     w = Window.orderBy(F.col("ts").desc(), F.col("event_id").desc())
     return top.withColumn("rank", F.row_number().over(w))
+
+
+def silence_alarms(beats: DataFrame, clusters: DataFrame, start: dt.datetime, end: dt.datetime,
+                   minutes: int = 10) -> DataFrame:
+    """One alarm per silence of ``clusters(cluster)``: ``cluster, raised_at, last_heartbeat_at, resolved_at``.
+
+    ``beats`` has ``cluster`` and ``received_at``.  From ``start`` until before ``end`` an alarm is
+    raised when ``minutes`` have passed since the last heartbeat, or since ``start`` without one;
+    a heartbeat at that very moment prevents it.  Null ``resolved_at``: still silent.
+    """
+    inside = beats.filter((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+    starts = clusters.select("cluster").distinct()
+    times = inside.join(starts, "cluster", "left_semi").select("cluster", F.col("received_at").alias("at")).unionByName(
+        starts.withColumn("at", F.lit(None).cast("timestamp")))
+    after = Window.partitionBy("cluster").orderBy(F.col("at").asc_nulls_first())
+    raised = F.timestamp_add("MINUTE", F.lit(minutes), F.coalesce("at", F.lit(start)))
+    silences = times.withColumn("resolved_at", F.lead("at").over(after)).withColumn("raised_at", raised)
+    return silences.filter((F.col("raised_at") < F.lit(end)) & (F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("raised_at")))).select(
+        "cluster", "raised_at", F.col("at").alias("last_heartbeat_at"), "resolved_at")

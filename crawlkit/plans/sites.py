@@ -234,6 +234,34 @@ def wordpress_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/hidden").unionByName(spark.read.parquet(f"{out}/visible"))
 
 
+def current_posts(responses: DataFrame) -> DataFrame:
+    """One record per host and post from parsed ``responses(record_id, host, fetched_at, posts)``.
+
+    The post modified last wins, then the newest response.  Whole posts are chosen, so an older
+    response that arrives late never fills in a value.  A post that repeats in a response counts
+    as one response.
+    """
+    known = F.filter("posts", lambda p: p["post_id"].isNotNull())
+    ids = F.transform("posts", lambda p: p["post_id"])
+    posts = responses.withColumn("posts", known).select(
+        "record_id", "host", "fetched_at", ids.alias("_ids"), F.posexplode("posts").alias("_at", "p"))
+    first = F.array_position("_ids", F.col("p.post_id")) == F.col("_at") + 1
+    newest = F.struct("p.modified", "fetched_at", "record_id", "p.item", "p.link", "p.title", "p.content", "p.date_gmt")
+    best = posts.select("host", "p.post_id", newest.alias("b"), first.alias("first")).groupBy("host", "post_id").agg(
+        F.max("b").alias("b"), F.count_if("first").alias("responses"))
+    return best.select("host", "post_id", "b.record_id", "b.link", "b.title", "b.content", "b.date_gmt", "b.modified",
+                       "responses")
+
+
+def wordpress_post_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current record of every post in the saved WordPress API responses of each host."""
+    crawl = _crawl(spark, base_dir).filter(reject_reason(F.col("url")).isNull()).withColumn("_key", url_key(F.col("url")))
+    rows = crawl.filter(key_path(F.col("_key")) == "/wp-json/wp/v2/posts").withColumn("host", key_host(F.col("_key")))
+    responses = _api_responses(rows.select("record_id", "host", "fetched_at", "stage", "status", "body"))
+    parsed = extract.parse_wordpress_responses(responses.select("record_id", "host", "fetched_at", "body"))
+    return current_posts(parsed.drop("body", "posts_error"))
+
+
 def hidden_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route every distinct fetch to the hidden or visible output; both outputs are written."""
     out = new_output_dir(spark, "hidden_split")
@@ -467,3 +495,16 @@ SELECT record_id, item,
        THEN try_strptime(json_extract_string(el, '$.modified'), '%Y-%m-%dT%H:%M:%S') END AS modified
 FROM o
 """
+
+WORDPRESS_POST_STORE_SQL = f"""
+WITH {_HOSTS_SQL.replace("status, body", "status, fetched_at, body")},
+posts AS ({WORDPRESS_POSTS_SQL}),
+r AS (SELECT record_id, host, fetched_at FROM hosted
+      WHERE regexp_extract(regexp_replace(url, '#.*$', ''), '^[A-Za-z]+://[^/?]*([^?]*)', 1) = '/wp-json/wp/v2/posts'),
+p AS (SELECT *, row_number() OVER (PARTITION BY host, post_id ORDER BY modified DESC NULLS LAST, fetched_at DESC,
+                                   record_id DESC, item DESC) AS rn
+      FROM posts JOIN r USING (record_id) WHERE post_id IS NOT NULL),
+n AS (SELECT host, post_id, count(DISTINCT record_id)::BIGINT AS responses FROM p GROUP BY host, post_id)
+SELECT host, post_id, record_id, link, title, content, date_gmt, modified, responses
+FROM p JOIN n USING (host, post_id) WHERE rn = 1
+"""

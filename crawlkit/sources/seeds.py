@@ -22,11 +22,11 @@ _CSV = {
 def write_seed_files(df: DataFrame, path: str, max_rows: int = 50) -> None:
     """Write seeds as CSV files with a header into one ``host_dir=<host>`` folder per host.
 
-    Rows are grouped by host first (each host is capped upstream, so no group
-    is large) and ``maxRecordsPerFile`` bounds every file.
+    Rows are gathered by host, a large host in several tasks by its measured size,
+    and ``maxRecordsPerFile`` bounds every file.
     """
     rows = df.select(*SEED_COLUMNS, F.col("host").alias("host_dir"))
-    (rows.repartition("host_dir").write.mode("errorifexists").options(**_CSV)
+    (rows.hint("rebalance", "host_dir").write.mode("errorifexists").options(**_CSV)
      .option("maxRecordsPerFile", max_rows).partitionBy("host_dir").csv(path))
 
 
