@@ -10,13 +10,15 @@ UNITS = ("km|kilometers?|kilometres?|cm|mm|meters?|metres?|miles?|feet|foot|inch
          "liters?|litres?|ml|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?|mph|kmh|watts?|volts?")
 WORD = r"(\d[\d.,]*|[\p{L}\p{M}]+)"
 NUMBER, NAME, UNIT = "0", "Ǝ", "Ɯ"
+#: A capitalised word inside a sentence.
+NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
 #: Bits of the filter that lets few windows through to the join; its size doesn't depend on any table.
 FILTER_BITS = 1 << 20
 
 
-def _template(text: Column) -> Column:
-    """``text`` with one typed placeholder for each number, name and unit of measure, in lower case."""
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*", NAME)
+def _template(text: Column, names: bool = True) -> Column:
+    """``text`` with one typed placeholder for each number, name (if ``names``) and unit of measure, in lower case."""
+    text = F.regexp_replace(text, NAMED, NAME) if names else text
     text = F.regexp_replace(text, r"\d[\d.,]*", NUMBER)
     text = F.regexp_replace(text, rf"(?i)0 ?(?:{UNITS})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
     return F.lower(text)
@@ -48,14 +50,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
 
     Returns ``doc_id``, ``item_id``, ``share`` of the item's windows found, ``start`` (word
     of the document where the item starts, from 0) and ``changed``, whether any slot has a
-    new value.  Items of fewer than five words can't be told from chance and are never
+    new value.  Items with names have a second template that keeps them as words, so copies
+    all in small or capital letters are found too.  Items of fewer than five words can't be told from chance and are never
     reported; null texts hold nothing.  Repeated rows give one result.
     """
     slots = F.array(*[F.lit(x.lower()) for x in (NUMBER, NAME, UNIT)])
 
-    def split(rows: DataFrame, key: str) -> DataFrame:
+    def split(rows: DataFrame, key: str, names: bool = True) -> DataFrame:
         return rows.where("text is not null").select(F.col(key), let(
-            F.struct(_words(_template(F.col("text"))).alias("words"), _words(F.col("text")).alias("raw")),
+            F.struct(_words(_template(F.col("text"), names)).alias("words"), _words(F.col("text")).alias("raw")),
             lambda x: F.struct(x["words"].alias("words"), x["raw"].alias("raw"), _windows(x["words"]).alias("windows"))).alias("x"))
 
     def pick(test) -> Column:
@@ -64,7 +67,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
             F.array_compact(F.transform(x["windows"], lambda h, i: F.when(test(h), i))),
             lambda i: F.struct(x["windows"][i].alias("hash"), i.alias("at"), F.slice(x["words"], i + 1, 5).alias("words"), F.slice(x["raw"], i + 1, 5).alias("raw"))))
 
-    items = kept(split(benchmark.select("item_id", "text"), "item_id").select("item_id", F.size("x.windows").alias("n"), F.inline(pick(lambda h: F.lit(True)))))
+    def asked(rows: DataFrame, names: bool) -> DataFrame:
+        return split(rows.select("item_id", "text"), "item_id", names).select(
+            "item_id", F.lit(names).alias("names"), F.size("x.windows").alias("n"), F.inline(pick(lambda h: F.lit(True))))
+
+    items = kept(asked(benchmark, True).union(asked(benchmark.where(F.col("text").rlike(NAMED)), False)))
     bit = lambda h: F.pmod(h, F.lit(FILTER_BITS))
     held = items.select(bit(F.col("hash")).alias("b")).distinct().groupBy(F.floor(F.col("b") / 32).alias("cell")).agg(
         F.sum(F.expr("shiftleft(1L, cast(b % 32 as int))")).alias("bits"))
@@ -74,9 +81,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     hits = kept(split(documents.select("doc_id", "text"), "doc_id").select("doc_id", F.inline(pick(known))))
 
     pairs = hits.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (F.col("d.words") == F.col("i.words"))).select(
-        "doc_id", "item_id", "n", F.col("i.at").alias("place"), (F.col("d.at") - F.col("i.at")).alias("start"),
+        "doc_id", "item_id", "names", "n", F.col("i.at").alias("place"), (F.col("d.at") - F.col("i.at")).alias("start"),
         F.filter(F.transform("i.words", lambda w, k: F.when(F.array_contains(slots, w), F.struct(F.lower(F.col("i.raw")[k]).alias("asked"), F.lower(F.col("d.raw")[k]).alias("given")))), lambda s: s.isNotNull()).alias("slots"))
-    places = pairs.groupBy("doc_id", "item_id", "n", "start").agg(
+    places = pairs.groupBy("doc_id", "item_id", "names", "n", "start").agg(
         (F.countDistinct("place") / F.col("n")).alias("share"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     fits = places.where((F.col("share") >= least_share) & (F.size(F.array_distinct(F.col("slots.asked"))) == F.size("slots")))
     return fits.groupBy("doc_id", "item_id").agg(
