@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -144,3 +145,18 @@ def test_a_silence_raises_one_alarm_also_over_restarts(spark, tmp_path):
     assert got == {("quiet", at(10), None, None), ("c", at(25), at(15), at(40)), ("c", at(55), at(45), None)}
     noticed = spark.read.parquet(*BatchTable(spark, f"{root}/alarms").paths()).collect()
     assert sorted((r["cluster"], r["raised_at"].astimezone(UTC)) for r in noticed) == [("c", at(25)), ("quiet", at(10))]
+
+
+def test_the_clock_raises_alarms_without_events(spark, tmp_path):
+    now = dt.datetime.now(UTC)
+    clusters = spark.createDataFrame([("w", "quiet", "r", "v", None, {})], schemas.schema("clusters"))
+    watch = jobs.SilenceWatch(spark, clusters, str(tmp_path), now - dt.timedelta(minutes=30), now + dt.timedelta(hours=1))
+    table, query = BatchTable(spark, f"{tmp_path}/clock_alarms"), watch.start_clock(interval_seconds=1)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(table.paths()) < 3:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(*table.paths()).collect()
+    assert [(r["cluster"], r["raised_at"].astimezone(UTC)) for r in rows] == [("quiet", now - dt.timedelta(minutes=20))]
