@@ -12,20 +12,25 @@ WORD = r"(\d[\d.,]*|[\p{L}\p{M}]+)"
 NUMBER, NAME, UNIT = "0", "Ǝ", "Ɯ"
 #: A capitalised word inside a sentence.
 NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
+#: Capitalised words inside a sentence that follow each other.
+NAMES = r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}[\p{L}\p{M}]*(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*)*"
+#: A copy with words put in may be so many times as long as the item.
+STRETCH = 1.5
 #: Bits of the filter that lets few windows through to the join; its size doesn't depend on any table.
 FILTER_BITS = 1 << 20
 
 
-def _template(text: Column, names: bool = True) -> Column:
-    """``text`` with one typed placeholder for each number, name (if ``names``) and unit of measure, in lower case."""
-    text = F.regexp_replace(text, NAMED, NAME) if names else text
+def _template(text: Column, names: str | None) -> Column:
+    """``text`` with one typed placeholder for each number, match of ``names`` and unit of measure, in lower case."""
+    text = F.regexp_replace(text, names, NAME) if names else text
     text = F.regexp_replace(text, r"\d[\d.,]*", NUMBER)
     text = F.regexp_replace(text, rf"(?i)0 ?(?:{UNITS})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
     return F.lower(text)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(1))
+def _words(text: Column, names: str | None = None) -> Column:
+    """The words of ``text``; what ``names`` matches stays in one piece."""
+    return F.regexp_extract_all(text, F.lit(f"({names}|{WORD[1:]}" if names else WORD), F.lit(1))
 
 
 def _windows(words: Column) -> Column:
@@ -38,54 +43,121 @@ def _windows(words: Column) -> Column:
         F.zip_with(x["h"], F.slice(x["w"], 5, F.greatest(F.size(x["w"]), F.lit(1))), both), 1, F.greatest(F.size(x["w"]) - 4, F.lit(0))))
 
 
+def _agree(slots: Column) -> Column:
+    """Whether each value of the item stands for one value only."""
+    return F.size(F.array_distinct(slots["asked"])) == F.size(slots)
+
+
+def _chains(hits: Column, reach: Column) -> Column:
+    """Ways to read ``hits`` as one copy of the item, each with ``found`` windows, ``start`` and ``slots``.
+
+    ``hits`` are equal windows of a document and an item.  Those that follow each other on
+    both sides form a piece.  Pieces chain if places grow on both sides, all lies within
+    ``reach`` words of the document and the slots agree.  For each piece the chains that
+    end with it are: itself, the longest, and the longest without words put in or left out.
+    """
+    def piece(hits: Column, heads: Column) -> Column:
+        return F.transform(heads, lambda i, k: let(
+            F.slice(hits, i + 1, F.coalesce(F.get(heads, k + 1), F.size(hits)) - i),
+            lambda own: F.struct((own[0]["place"] + F.size(own) - 1).alias("to"), own[0]["shift"].alias("shift"), own.alias("hits"))))
+
+    follows = lambda hits, i: (i > 0) & (F.get(hits, i - 1)["shift"] == hits[i]["shift"]) & (F.get(hits, i - 1)["place"] + 1 == hits[i]["place"])
+    heads = lambda hits: F.filter(F.transform(hits, lambda h, i: i), lambda i: ~follows(hits, i))
+    pieces = F.array_sort(let(F.array_sort(hits), lambda h: let(heads(h), lambda i: piece(h, i))))
+
+    def chain(found, first, start, p, even, slots) -> Column:
+        return F.struct(
+            found.cast("int").alias("found"), first.cast("int").alias("first"), start.cast("int").alias("start"), p["to"].cast("int").alias("to"),
+            p["shift"].cast("int").alias("shift"), even.alias("even"), slots.alias("slots"))
+
+    def alone(p: Column) -> Column:
+        return chain(F.size(p["hits"]), p["shift"] + p["hits"][0]["place"], p["hits"][0]["start"], p, F.lit(True), F.array_distinct(F.flatten(p["hits"]["slots"])))
+
+    def longer(c: Column, p: Column) -> Column:
+        new = F.least(F.size(p["hits"]), p["to"] - c["to"] - F.greatest(F.lit(0), c["shift"] - p["shift"]))
+        return F.when((new > 0) & (p["shift"] + p["to"] - c["first"] < reach), let(new, lambda n: chain(
+            c["found"] + n, c["first"], c["start"], p, c["even"] & (c["shift"] == p["shift"]),
+            F.array_union(c["slots"], F.flatten(F.slice(p["hits"]["slots"], F.size(p["hits"]) - n + 1, n))))))
+
+    def ending(chains: Column, p: Column) -> Column:
+        more = F.filter(F.transform(chains, lambda c: longer(c, p)), lambda c: c.isNotNull() & _agree(c["slots"]))
+        return let(more, lambda m: F.array(alone(p), F.array_max(m), F.array_max(F.filter(m, lambda c: c["even"]))))
+
+    none = F.array().cast("array<struct<found:int,first:int,start:int,to:int,shift:int,even:boolean,slots:array<struct<asked:string,given:string>>>>")
+    return F.aggregate(pieces, none, lambda chains, p: F.concat(chains, F.filter(F.array_distinct(ending(chains, p)), lambda c: c.isNotNull() & _agree(c["slots"]))))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """Benchmark items found in ``documents(doc_id, text)``, one row for each document and item.
 
     Both sides turn into templates: numbers, names and units of measure become typed
     placeholders, case and punctuation go.  Windows of five template words are joined by
     hash.  A window counts if its words are truly equal, and a document holds an item
-    if, at one place, at least ``least_share`` of the item's windows follow each other as
-    in the item, and each of the item's numbers, names and units stands for one value
-    only, the same at every mention.
+    if at least ``least_share`` of the item's windows follow each other as in the item,
+    within a stretch of at most ``STRETCH`` times its length, and each of the item's
+    numbers, names and units stands for one value only, the same at every mention.  So
+    words may be put in or left out.
 
     Returns ``doc_id``, ``item_id``, ``share`` of the item's windows found, ``start`` (word
     of the document where the item starts, from 0) and ``changed``, whether any slot has a
     new value.  Items with names have a second template that keeps them as words, so copies
-    all in small or capital letters are found too.  Items of fewer than five words can't be told from chance and are never
-    reported; null texts hold nothing.  Repeated rows give one result.
+    all in small or capital letters are found too.  A third one has one placeholder for
+    names of any number of words.  Items of fewer than five words can't be told from chance
+    and are never reported; null texts hold nothing.  Repeated rows give one result.
     """
     slots = F.array(*[F.lit(x.lower()) for x in (NUMBER, NAME, UNIT)])
 
-    def split(rows: DataFrame, key: str, names: bool = True) -> DataFrame:
+    def split(rows: DataFrame, key: str, names: str | None) -> DataFrame:
+        whole = names if names == NAMES else None
         return rows.where("text is not null").select(F.col(key), let(
-            F.struct(_words(_template(F.col("text"), names)).alias("words"), _words(F.col("text")).alias("raw")),
-            lambda x: F.struct(x["words"].alias("words"), x["raw"].alias("raw"), _windows(x["words"]).alias("windows"))).alias("x"))
+            F.struct(_words(_template(F.col("text"), names)).alias("words"), _words(F.col("text"), whole).alias("raw")),
+            lambda x: F.struct(x["words"].alias("words"), x["raw"].alias("raw"), _windows(x["words"]).alias("windows"),
+                               (_more_words(x) if whole else F.array().cast("array<int>")).alias("more"))).alias("x"))
+
+    def _more_words(x: Column) -> Column:
+        """The place of each name of several words, once for each word after its first."""
+        names = F.filter(F.transform(x["words"], lambda w, i: F.when(w == NAME.lower(), i)), lambda i: i.isNotNull())
+        return F.flatten(F.transform(names, lambda i: F.array_repeat(i, F.size(F.split(x["raw"][i], r"\s")) - 1)))
 
     def pick(test) -> Column:
-        """Windows that pass ``test``, with place, template words and the words as written."""
+        """Windows that pass ``test``, with place, place in words, template words and the words as written."""
         return let(F.col("x"), lambda x: F.transform(
             F.array_compact(F.transform(x["windows"], lambda h, i: F.when(test(h), i))),
-            lambda i: F.struct(x["windows"][i].alias("hash"), i.alias("at"), F.slice(x["words"], i + 1, 5).alias("words"), F.slice(x["raw"], i + 1, 5).alias("raw"))))
+            lambda i: F.struct(x["windows"][i].alias("hash"), i.alias("at"), (i + F.size(F.filter(x["more"], lambda m: m < i))).alias("word"),
+                               F.slice(x["words"], i + 1, 5).alias("words"), F.slice(x["raw"], i + 1, 5).alias("raw"))))
 
-    def asked(rows: DataFrame, names: bool) -> DataFrame:
+    def asked(rows: DataFrame, names: str | None) -> DataFrame:
         return split(rows.select("item_id", "text"), "item_id", names).select(
-            "item_id", F.lit(names).alias("names"), F.size("x.windows").alias("n"), F.inline(pick(lambda h: F.lit(True))))
+            "item_id", F.lit(names or "").alias("names"), F.lit(names == NAMES).alias("whole"), F.size("x.windows").alias("n"), F.inline(pick(lambda h: F.lit(True))))
 
-    items = kept(asked(benchmark, True).union(asked(benchmark.where(F.col("text").rlike(NAMED)), False)))
+    having = lambda rows, names: rows.where(F.col("text").rlike(names))
+    items = kept(asked(benchmark, NAMED).union(asked(having(benchmark, NAMED), None)).union(asked(having(benchmark, NAMES), NAMES)))
     bit = lambda h: F.pmod(h, F.lit(FILTER_BITS))
     held = items.select(bit(F.col("hash")).alias("b")).distinct().groupBy(F.floor(F.col("b") / 32).alias("cell")).agg(
         F.sum(F.expr("shiftleft(1L, cast(b % 32 as int))")).alias("bits"))
     cells = {r["cell"]: r["bits"] for r in held.collect()}
     mask = F.split(F.lit(",".join(str(cells.get(i, 0)) for i in range(FILTER_BITS // 32))), ",").cast("array<bigint>")
     known = lambda h: F.getbit(mask[F.floor(bit(h) / 32).cast("int")], (bit(h) % 32).cast("int")) == 1
-    hits = kept(split(documents.select("doc_id", "text"), "doc_id").select("doc_id", F.inline(pick(known))))
-
-    pairs = hits.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (F.col("d.words") == F.col("i.words"))).select(
-        "doc_id", "item_id", "names", "n", F.col("i.at").alias("place"), (F.col("d.at") - F.col("i.at")).alias("start"),
-        F.filter(F.transform("i.words", lambda w, k: F.when(F.array_contains(slots, w), F.struct(F.lower(F.col("i.raw")[k]).alias("asked"), F.lower(F.col("d.raw")[k]).alias("given")))), lambda s: s.isNotNull()).alias("slots"))
-    places = pairs.groupBy("doc_id", "item_id", "names", "n", "start").agg(
-        (F.countDistinct("place") / F.col("n")).alias("share"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    fits = places.where((F.col("share") >= least_share) & (F.size(F.array_distinct(F.col("slots.asked"))) == F.size("slots")))
+    given = lambda rows, names: split(rows.select("doc_id", "text"), "doc_id", names).select("doc_id", F.lit(names == NAMES).alias("whole"), F.inline(pick(known)))
+    hits = kept(given(documents, NAMED).union(given(having(documents, NAMES), NAMES)))
+
+    def slot(word: Column, k: Column) -> Column:
+        """What the document has for a slot.  A name at either end of the item may run on into the words around it."""
+        ask, give = F.lower(F.col("i.raw")[k]), F.lower(F.col("d.raw")[k])
+        end = (F.col("i.at") + k == 0) | (F.col("i.at") + k == F.col("n") + 3)
+        runs_on = end & (F.size(F.split(ask, r"\s")) != F.size(F.split(give, r"\s")))
+        return F.when(F.array_contains(slots, word) & ~runs_on, F.struct(ask.alias("asked"), give.alias("given")))
+
+    reach = F.ceil((F.col("n") + 4) * STRETCH).cast("int")
+    pairs = hits.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (F.col("d.words") == F.col("i.words")) & (F.col("d.whole") == F.col("i.whole"))).select(
+        "doc_id", "item_id", "names", "n", F.floor(F.col("d.at") / reach).alias("part"), F.struct(
+            (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("place"), (F.col("d.word") - F.col("i.word")).alias("start"),
+            F.filter(F.transform("i.words", slot), lambda s: s.isNotNull()).alias("slots")).alias("hit"))
+    # parts of two reaches that overlap by one, so each stretch lies in one of them
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.greatest(F.lit(0), F.col("part") - 1), F.col("part"))))
+    places = parts.groupBy("doc_id", "item_id", "names", "n", "part").agg(F.collect_set("hit").alias("hits"))
+    enough = places.where(F.size(F.array_distinct("hits.place")) / F.col("n") >= least_share)
+    fits = enough.select("doc_id", "item_id", "n", F.inline(_chains(F.col("hits"), reach))).withColumn("share", F.col("found") / F.col("n")).where(F.col("share") >= least_share)
     return fits.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min_by("start", F.struct(-F.col("share"), "start")).alias("start"),
         F.min(F.exists("slots", lambda s: s["asked"] != s["given"])).alias("changed"))
