@@ -12,8 +12,8 @@ WORD = r"(\d[\d.,]*|[\p{L}\p{M}]+)"
 NUMBER, NAME, UNIT = "0", "Ǝ", "Ɯ"
 #: A capitalised word inside a sentence.
 NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
-#: Capitalised words inside a sentence that follow each other.
-NAMES = r"(?<=[\p{Ll},;]\s)\p{Lu}\p{Ll}[\p{L}\p{M}]*(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*)*"
+#: Capitalised words that follow each other, also where a sentence starts.
+NAMES = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}[\p{L}\p{M}]*(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*)*"
 #: A copy with words put in may be so many times as long as the item.
 STRETCH = 1.5
 #: Bits of the filter that lets few windows through to the join; its size doesn't depend on any table.
@@ -102,7 +102,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     of the document where the item starts, from 0) and ``changed``, whether any slot has a
     new value.  Items with names have a second template that keeps them as words, so copies
     all in small or capital letters are found too.  A third one has one placeholder for
-    names of any number of words.  Items of fewer than five words can't be told from chance
+    capitalised words in a row, as names have any number of words and may start a sentence.  Items of fewer than five words can't be told from chance
     and are never reported; null texts hold nothing.  Repeated rows give one result.
     """
     slots = F.array(*[F.lit(x.lower()) for x in (NUMBER, NAME, UNIT)])
