@@ -51,12 +51,13 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
 
     Every block element starts a new line.  Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and reader comments are left out with all they hold.
-    The number is 0 outside ``article`` and ``main``.
+    The number is 0 outside ``article`` and ``main``; an article inside another one belongs to it.
     """
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     stack: list[str] = []
     aside = 0  # depth of the stack at which the outermost left-out element stands
+    inside = 0  # likewise for the outermost article
     linked = links = article = articles = 0
 
     def end_line() -> None:
@@ -83,9 +84,9 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
                 at = len(stack) - 1 - stack[::-1].index(name)
                 # an end tag closes what is open inside it, but no article or left-out element around it
                 if name in BLOCKS or not BLOCKS.intersection(stack[at:]):
-                    if "article" in stack[at:] or "main" in stack[at:]:
-                        article = 0
                     del stack[at:]
+                    if len(stack) < inside:
+                        article = inside = 0
                     links = stack.count("a")
                     if len(stack) < aside:
                         aside = 0
@@ -100,7 +101,7 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
                 aside = len(stack)
             elif not aside and name in ("article", "main") and not article:
                 articles += 1
-                article = articles
+                article, inside = articles, len(stack)
     end_line()
     return lines
 
