@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -20,6 +22,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set(
     "address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that hold the parts of a page.
+BOXES = set("div td center".split())
 #: Elements that never belong to an article's text.
 ASIDE_TAGS = set("nav header footer aside form menu button dialog head".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
@@ -46,16 +50,18 @@ def _is_aside(name: str, attrs: str) -> bool:
     )
 
 
-def lines_of(page: str | None) -> list[tuple[str, int, int]]:
-    """Text lines of a page without markup: text, characters of link text, number of its article.
+def lines_of(page: str | None) -> list[tuple[str, int, int, tuple[int, ...]]]:
+    """Text lines of a page without markup: text, characters of link text, number of its article, boxes around it.
 
     Every block element starts a new line.  Menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and reader comments are left out with all they hold.
     The number is 0 outside ``article`` and ``main``; an article inside another one belongs to it.
+    Boxes are numbered from the outermost on, and given only for lines outside articles.
     """
-    lines: list[tuple[str, int, int]] = []
+    lines: list[tuple[str, int, int, tuple[int, ...]]] = []
     parts: list[str] = []
     stack: list[str] = []
+    places: list[int] = []  # where in the page each element of the stack starts
     aside = 0  # depth of the stack at which the outermost left-out element stands
     inside = 0  # likewise for the outermost article
     linked = links = article = articles = 0
@@ -64,7 +70,7 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            lines.append((text, linked, article))
+            lines.append((text, linked, article, () if article else tuple(n for n, x in zip(places, stack) if x in BOXES)))
         parts.clear()
         linked = 0
 
@@ -84,7 +90,7 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
                 at = len(stack) - 1 - stack[::-1].index(name)
                 # an end tag closes what is open inside it, but no article or left-out element around it
                 if name in BLOCKS or not BLOCKS.intersection(stack[at:]):
-                    del stack[at:]
+                    del stack[at:], places[at:]
                     if len(stack) < inside:
                         article = inside = 0
                     links = stack.count("a")
@@ -92,10 +98,11 @@ def lines_of(page: str | None) -> list[tuple[str, int, int]]:
                         aside = 0
         elif name not in VOID and not m["attrs"].endswith("/"):
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1] == name:
-                stack.pop()
+                stack.pop(), places.pop()
                 if len(stack) < aside:
                     aside = 0
             stack.append(name)
+            places.append(m.start())
             links += name == "a"
             if not aside and _is_aside(name, m["attrs"]):
                 aside = len(stack)
@@ -113,32 +120,47 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     The text surges where a block first reaches ``surge`` characters and dives where
     blocks fall to zero or the lines end.  Of several such stretches the longest counts.
     Where it lies in an article element, the stretch widens to all lines of that element,
-    so short first and last paragraphs stay.  A page whose blocks never reach ``surge``
-    keeps its fullest stretch.  Null or empty pages give an empty text.
+    so short first and last paragraphs stay.  Elsewhere all stretches of the fullest box
+    count, as a list of links may stand in the middle of a text.  A page whose blocks never
+    reach ``surge`` keeps its fullest stretches.  Null or empty pages give an empty text.
     """
     lines = lines_of(page)
     if not lines:
         return ""
-    own = [max(0, len(text) - linked) for text, linked, _ in lines]
+    own = [max(0, len(text) - linked) for text, linked, _, _ in lines]
     blocks = [sum(own[i : i + window]) for i in range(len(own))]
     level = min(surge, max(blocks))
-    best, at = (0, 0, 0), 0
+    stretches, at = [], 0
     while at < len(lines):
         if blocks[at] >= level and own[at] + level > 0:
             end = at
             while end < len(lines) and blocks[end] > 0:
                 end += 1
             end = max(end, at + 1)
-            best = max(best, (sum(own[at:end]), -at, end))
+            stretches.append((sum(own[at:end]), -at, end))
             at = end
         else:
             at += 1
+    best = max(stretches, default=(0, 0, 0))
     start, end = -best[1], best[2]
-    inside = [n for _, _, n in lines[start:end] if n]
+    inside = [n for _, _, n, _ in lines[start:end] if n]
     if inside:
-        most = max(set(inside), key=lambda n: sum(s for s, (_, _, k) in zip(own, lines) if k == n))
-        return " ".join(text for text, _, n in lines if n == most)
-    return " ".join(text for text, _, _ in lines[start:end])
+        most = max(set(inside), key=lambda n: sum(s for s, (_, _, k, _) in zip(own, lines) if k == n))
+        return " ".join(text for text, _, n, _ in lines if n == most)
+    held = Counter(box for _, _, _, boxes in lines for box in boxes)
+
+    def box(start: int, end: int) -> tuple[int, ...]:
+        """The boxes around all long lines of a stretch, or around its longest; one that holds a single line is no more than a paragraph."""
+        least = min(level, max(own[start:end]))
+        return tuple(commonprefix([[b for b in lines[i][3] if held[b] > 1] for i in range(start, end) if own[i] >= least]))
+
+    free = [(size, -at, to, box(-at, to)) for size, at, to in stretches if not any(n for _, _, n, _ in lines[-at:to])]
+    sizes: Counter[tuple[int, ...]] = Counter()
+    for size, _, _, around in free:
+        sizes[around] += size
+    fullest = max(sizes, key=sizes.__getitem__, default=())
+    # outside all boxes only what stands there itself belongs together
+    return " ".join(text for _, at, to, around in free if around[: len(fullest) or None] == fullest for text, _, _, _ in lines[at:to])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
