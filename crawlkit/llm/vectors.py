@@ -22,12 +22,12 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def link_by_passes(vectors: DataFrame, cosine: float, passes: int, window: int) -> DataFrame:
-    """Links ``(a, b)`` between near vectors found by sorting them once for each pass.
+def link_by_passes(vectors: DataFrame, cosine: float, passes: range, window: int) -> DataFrame:
+    """Links ``(a, b)`` between near vectors found by sorting them once for each of ``passes``.
 
     ``vectors`` has ``id``, ``part`` (vectors of different parts never link) and
     ``vector``.  In each pass a vector's key is the signs of its products with 62 random
-    directions, first sign first.  Near vectors share a long beginning of the key, so they
+    directions of the pass, first sign first.  Near vectors share a long beginning of the key, so they
     sort close together.  Each row is compared with at least the ``window`` rows before
     it, and a pair links only if its exact cosine reaches ``cosine``.
     """
@@ -37,7 +37,7 @@ def link_by_passes(vectors: DataFrame, cosine: float, passes: int, window: int)
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
                 rows = _units(own["vector"])
-                for n in range(passes):
+                for n in passes:
                     directions = np.random.default_rng((n, int(size))).standard_normal((int(size), BITS))
                     signs = (rows @ directions > 0).astype(np.int64)
                     key = signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
@@ -98,6 +98,21 @@ def count_links(members: DataFrame, cosine: float, block: int = 512) -> DataFram
     return pairs.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def link_all(vectors: DataFrame, cosine: float, passes: int, window: int, least_gain: float = 0.001) -> DataFrame:
+    """``(node, component)`` of near vectors, from as many sorted passes as the table needs.
+
+    Goes on with ``passes`` new ones at a time until they join no more than ``least_gain``
+    of all that is joined.
+    """
+    joined, links, done = 0, None, 0
+    while True:
+        new = link_by_passes(vectors, cosine, range(done, done + passes), window)
+        links = components(new if links is None else new.union(links))
+        before, joined, done = joined, links.count(), done + passes
+        if done > passes and joined - before <= least_gain * joined:
+            return links
+
+
 def near_duplicates(embeddings: DataFrame, cosine: float = 0.98, passes: int = 12, window: int = 64) -> DataFrame:
     """Links ``embeddings(vec_id, embedding, label)`` of equal labels at ``cosine`` or more.
 
@@ -109,9 +124,8 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98, passes: int = 1
     Equal vectors collapse first, which keeps large groups of copies cheap.  Sorted passes
     then find the groups, and links are counted exactly inside each.  No pair below
     ``cosine`` links.  A pair is missed only if no pass brings any chain between its
-    ends into one window: at a cosine of 0.98 two vectors share a key's first 10 signs in
-    half of the passes, so 12 passes miss about one pair in 4,000.  Add passes as tables
-    grow; each one sorts the vectors once more.
+    ends into one window.  That gets likelier the more vectors a label has and the closer
+    they lie together, so ``passes`` at a time are added until they join almost nothing new.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("string").alias("part"))
     x = F.col("embedding")
@@ -126,7 +140,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98, passes: int = 1
         .join(first, (F.col("vec_id") == F.col("id")) & (F.col("p") == F.col("part")) & (F.col("g1") == F.col("h1")) & (F.col("g2") == F.col("h2")))
         .select("id", "part", "vector", "copies").dropDuplicates(["id", "part"])
     )
-    links = components(link_by_passes(vectors, cosine, passes, window))
+    links = link_all(vectors, cosine, passes, window)
     groups = kept(links.union(links.select("component", "component").distinct()))
     members = vectors.join(groups, F.col("id") == F.col("node")).select("id", F.col("component").alias("group"), "vector", "copies")
     linked = count_links(members, cosine)

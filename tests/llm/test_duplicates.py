@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from crawlkit.llm import graph, simhash, vectors
 
@@ -81,6 +82,19 @@ def test_vectors_link_like_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, *_ in odd)
 
 
+def test_pairs_are_found_in_a_large_label_of_close_vectors(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rows = unit(np.sqrt(0.9) * unit(rng.standard_normal(128)) + np.sqrt(0.1) * unit(rng.standard_normal((20_000, 128))))
+    rows[:300] = unit(rows[300:600] + 0.19 * unit(rng.standard_normal((300, 128))))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.array(list(rows.astype(np.float32))), "label": np.ones(len(rows), int)}))
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).where("vec_id < 300").collect()}
+    queries = rows[:300].astype(np.float32)
+    links = (queries @ rows.astype(np.float32).T >= 0.98).sum(1) - 1  # against the whole label
+    assert links.sum() > 250
+    assert sum(found[i] == n for i, n in enumerate(links)) >= 299
+
+
 def test_empty_tables(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
