@@ -17,8 +17,8 @@ from crawlkit.sources.tables import read_table
 from crawlkit.streaming.store import BatchTable
 
 CHECKS = ["url", "key", "host", "hash", "time"]
-# Crawl rounds that the change model learns from; later ones measure it.
-LAST_LEARNING_ROUND = 5
+# Newest crawl rounds that measure a change model learned from the others.
+MEASURING_ROUNDS = 2
 
 # ---------------------------------------------------------------- quality
 
@@ -214,22 +214,26 @@ def with_history(pages: DataFrame, observations: DataFrame, last_round: int) ->
 
 
 def url_change_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chance of change of every curated page, learned from the earlier crawl rounds.
+    """Chance of change of every curated page, learned from all crawl rounds.
 
-    The log loss over the later rounds goes to ``report``, beside that of one share for all pages.
+    The log loss over the newest rounds of a model learned from the others goes to ``report``,
+    beside that of one share for all pages.
     """
     out = new_output_dir(spark, "url_change_model")
     crawl, curated = read_table(spark, base_dir, "crawl_records"), read_table(spark, base_dir, "curated_pages")
     change_observations(crawl, curated).write.parquet(f"{out}/observations")
     seen = spark.read.parquet(f"{out}/observations")
-    model = ChangeModel.fit(seen, LAST_LEARNING_ROUND)
-    early, late = F.col("round_id") <= LAST_LEARNING_ROUND, F.col("round_id") > LAST_LEARNING_ROUND
+    rounds = sorted(r["round_id"] for r in seen.select("round_id").where("round_id is not null").distinct().collect()) or [0]
+    split = rounds[max(0, len(rounds) - 1 - MEASURING_ROUNDS)]
+    model = ChangeModel.fit(seen, split)
+    early, late = F.col("round_id") <= split, F.col("round_id") > split
     plain = seen.filter(early).agg(F.avg(F.col("changed").cast("int"))).first()[0]
-    measured = with_history(seen.filter(late), seen, LAST_LEARNING_ROUND)
+    measured = with_history(seen.filter(late), seen, split)
     measured.agg(F.count(F.lit(1)).alias("observations"), _log_loss(model.chance()).alias("log_loss"),
                  _log_loss(F.lit(plain).cast("double")).alias("log_loss_of_one_share")).write.parquet(f"{out}/report")
-    pages = with_history(curated.select("url_key", _stored_page().alias("stored_page")), seen, LAST_LEARNING_ROUND)
-    return pages.select("url_key", "observations", "changes", model.chance().alias("p_change"))
+    whole = ChangeModel.fit(seen, rounds[-1])
+    pages = with_history(curated.select("url_key", _stored_page().alias("stored_page")), seen, rounds[-1])
+    return pages.select("url_key", "observations", "changes", whole.chance().alias("p_change"))
 
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)
