@@ -13,7 +13,7 @@ NUMBER, NAME, UNIT = "0", "Ǝ", "Ɯ"
 #: A capitalised word inside a sentence.
 NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
 #: Capitalised words that follow each other, also where a sentence starts.
-NAMES = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}[\p{L}\p{M}]*(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*)*"
+NAMES = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*+)*+"
 #: A copy with words put in may be so many times as long as the item.
 STRETCH = 1.5
 #: Bits of the filter that lets few windows through to the join; its size doesn't depend on any table.
