@@ -6,7 +6,7 @@ import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from crawlkit.llm import credentials, decontamination, language, licenses, main_text as pages_text, mixing, sharding, simhash, tables, toxicity, vectors
+from crawlkit.llm import credentials, decontamination, language, licenses, main_text as pages_text, mixing, repeats, sharding, simhash, tables, toxicity, vectors
 
 SHARDS = 8
 
@@ -115,3 +115,10 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return decontamination.find_leaks(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes that every document loses because its passages of 200 bytes occur more than once."""
+    found = repeats.remove_repeats(_documents(spark, base_dir).select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
