@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crawlkit.llm.tables import kept, let
 
 UNITS = ("km|kilometers?|kilometres?|cm|mm|meters?|metres?|miles?|feet|foot|inch(?:es)?|yards?|kg|kilograms?|grams?|mg|pounds?|lbs?|ounces?|oz|"
          "liters?|litres?|ml|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?|mph|kmh|watts?|volts?")
-WORD = r"(\d[\d.,]*|[\p{L}\p{M}]+)"
+DIGITS = r"\d(?:[\d.,]*\d)?"
+WORD = rf"({DIGITS}|[\p{{L}}\p{{M}}]+)"
 NUMBER, NAME, UNIT = "0", "Ǝ", "Ɯ"
 #: A capitalised word inside a sentence.
 NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
@@ -16,14 +19,17 @@ NAMED = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}[\p{L}\p{M}]*"
 NAMES = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:\s\p{Lu}\p{Ll}[\p{L}\p{M}]*+)*+"
 #: A copy with words put in may be so many times as long as the item.
 STRETCH = 1.5
-#: Bits of the filter that lets few windows through to the join; its size doesn't depend on any table.
-FILTER_BITS = 1 << 20
+#: Words of a window.
+WINDOW = 5
+MORE = "array<struct<at:int,n:int>>"
+#: Bits of the filter for each window of the benchmark, and the most it may have; a full filter only lets more through to the join.
+BITS_PER_WINDOW, MOST_BITS = 64, 1 << 27
 
 
 def _template(text: Column, names: str | None) -> Column:
     """``text`` with one typed placeholder for each number, match of ``names`` and unit of measure, in lower case."""
     text = F.regexp_replace(text, names, NAME) if names else text
-    text = F.regexp_replace(text, r"\d[\d.,]*", NUMBER)
+    text = F.regexp_replace(text, DIGITS, NUMBER)
     text = F.regexp_replace(text, rf"(?i)0 ?(?:{UNITS})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
     return F.lower(text)
 
@@ -33,14 +39,22 @@ def _words(text: Column, names: str | None = None) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({names}|{WORD[1:]}" if names else WORD), F.lit(1))
 
 
-def _windows(words: Column) -> Column:
-    """A hash for each window of five words, in order; short texts have none."""
-    both = lambda a, b: F.xxhash64(a, b)
-    one = F.transform(words, lambda w: F.xxhash64(w))
-    two = let(one, lambda h: F.zip_with(h, F.slice(h, 2, F.greatest(F.size(h), F.lit(1))), both))
-    four = let(two, lambda h: F.zip_with(h, F.slice(h, 3, F.greatest(F.size(h), F.lit(1))), both))
-    return let(F.struct(four.alias("h"), one.alias("w")), lambda x: F.slice(
-        F.zip_with(x["h"], F.slice(x["w"], 5, F.greatest(F.size(x["w"]), F.lit(1))), both), 1, F.greatest(F.size(x["w"]) - 4, F.lit(0))))
+def _windows(rows: DataFrame) -> DataFrame:
+    """A row for each window of ``words``, with its place ``at`` and ``hash``; texts of fewer words have none."""
+    placed = rows.select("*", F.posexplode_outer("words").alias("at", "_first"))
+    word = lambda k: F.get("words", F.col("at") + k)
+    return placed.where(F.col("at") <= F.size("words") - WINDOW).withColumn("hash", F.xxhash64(*map(word, range(WINDOW)))).drop("_first")
+
+
+def _filter(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test that every hash of ``hashes(hash)`` passes and few others do; its size follows that of the table."""
+    bits = min(MOST_BITS, max(1 << 16, 1 << (hashes.count() * BITS_PER_WINDOW).bit_length()))
+    cell = lambda h: F.shiftrightunsigned(h, 64 - (bits // 64).bit_length() + 1).cast("int")
+    bit = lambda h: h.bitwiseAND(F.lit(63)).cast("int")
+    held = hashes.select(cell(F.col("hash")).alias("cell"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+    cells = dict(held.groupBy("cell").agg(F.bit_or("bit")).collect())
+    mask = F.split(F.lit(",".join(str(cells.get(i, 0)) for i in range(bits // 64))), ",").cast("array<bigint>")
+    return lambda h: F.getbit(F.get(mask, cell(h)), bit(h)) == 1
 
 
 def _agree(slots: Column) -> Column:
@@ -107,38 +121,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     """
     slots = F.array(*[F.lit(x.lower()) for x in (NUMBER, NAME, UNIT)])
 
-    def split(rows: DataFrame, key: str, names: str | None) -> DataFrame:
-        whole = names if names == NAMES else None
-        return rows.where("text is not null").select(F.col(key), let(
-            F.struct(_words(_template(F.col("text"), names)).alias("words"), _words(F.col("text"), whole).alias("raw")),
-            lambda x: F.struct(x["words"].alias("words"), x["raw"].alias("raw"), _windows(x["words"]).alias("windows"),
-                               (_more_words(x) if whole else F.array().cast("array<int>")).alias("more"))).alias("x"))
-
-    def _more_words(x: Column) -> Column:
-        """The place of each name of several words, once for each word after its first."""
-        names = F.filter(F.transform(x["words"], lambda w, i: F.when(w == NAME.lower(), i)), lambda i: i.isNotNull())
-        return F.flatten(F.transform(names, lambda i: F.array_repeat(i, F.size(F.split(x["raw"][i], r"\s")) - 1)))
-
-    def pick(test) -> Column:
-        """Windows that pass ``test``, with place, place in words, template words and the words as written."""
-        return let(F.col("x"), lambda x: F.transform(
-            F.array_compact(F.transform(x["windows"], lambda h, i: F.when(test(h), i))),
-            lambda i: F.struct(x["windows"][i].alias("hash"), i.alias("at"), (i + F.size(F.filter(x["more"], lambda m: m < i))).alias("word"),
-                               F.slice(x["words"], i + 1, 5).alias("words"), F.slice(x["raw"], i + 1, 5).alias("raw"))))
+    def cut(rows: DataFrame, key: str, names: str | None) -> DataFrame:
+        """Windows of each text, with the words of its template, those as written and the places of names of several words."""
+        whole = names == NAMES
+        words = rows.where("text is not null").select(
+            key, _words(_template(F.col("text"), names)).alias("words"), _words(F.col("text"), names if whole else None).alias("raw"))
+        return _windows(words.withColumn("more", _more_words() if whole else F.array().cast(MORE)))
+
+    def _more_words() -> Column:
+        """The places of names of several words, with the words after the first."""
+        names = F.array_compact(F.transform("raw", lambda w, i: F.when(w.rlike(r"\s"), i)))
+        return F.transform(names, lambda i: F.struct(i.alias("at"), (F.size(F.split(F.get("raw", i), r"\s")) - 1).alias("n")))
+
+    # slices only, so that no row carries all words of its text
+    found = [F.col("hash"), F.col("at"), F.col("more"), F.slice("words", F.col("at") + 1, WINDOW).alias("words"), F.slice("raw", F.col("at") + 1, WINDOW).alias("raw")]
 
     def asked(rows: DataFrame, names: str | None) -> DataFrame:
-        return split(rows.select("item_id", "text"), "item_id", names).select(
-            "item_id", F.lit(names or "").alias("names"), F.lit(names == NAMES).alias("whole"), F.size("x.windows").alias("n"), F.inline(pick(lambda h: F.lit(True))))
+        return cut(rows.select("item_id", "text"), "item_id", names).select(
+            "item_id", F.lit(names or "").alias("names"), F.lit(names == NAMES).alias("whole"), (F.size("words") - WINDOW + 1).alias("n"), *found)
 
     having = lambda rows, names: rows.where(F.col("text").rlike(names))
     items = kept(asked(benchmark, NAMED).union(asked(having(benchmark, NAMED), None)).union(asked(having(benchmark, NAMES), NAMES)))
-    bit = lambda h: F.pmod(h, F.lit(FILTER_BITS))
-    held = items.select(bit(F.col("hash")).alias("b")).distinct().groupBy(F.floor(F.col("b") / 32).alias("cell")).agg(
-        F.sum(F.expr("shiftleft(1L, cast(b % 32 as int))")).alias("bits"))
-    cells = {r["cell"]: r["bits"] for r in held.collect()}
-    mask = F.split(F.lit(",".join(str(cells.get(i, 0)) for i in range(FILTER_BITS // 32))), ",").cast("array<bigint>")
-    known = lambda h: F.getbit(mask[F.floor(bit(h) / 32).cast("int")], (bit(h) % 32).cast("int")) == 1
-    given = lambda rows, names: split(rows.select("doc_id", "text"), "doc_id", names).select("doc_id", F.lit(names == NAMES).alias("whole"), F.inline(pick(known)))
+    known = _filter(items.select("hash").distinct())
+    given = lambda rows, names: cut(rows.select("doc_id", "text"), "doc_id", names).where(known(F.col("hash"))).select(
+        "doc_id", F.lit(names == NAMES).alias("whole"), *found)
     hits = kept(given(documents, NAMED).union(given(having(documents, NAMES), NAMES)))
 
     def slot(word: Column, k: Column) -> Column:
@@ -148,10 +154,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
         runs_on = end & (F.size(F.split(ask, r"\s")) != F.size(F.split(give, r"\s")))
         return F.when(F.array_contains(slots, word) & ~runs_on, F.struct(ask.alias("asked"), give.alias("given")))
 
+    def word(side: str) -> Column:
+        """Place of the window in words, of which a name may have several."""
+        return F.aggregate(F.filter(f"{side}.more", lambda m: m["at"] < F.col(f"{side}.at")), F.col(f"{side}.at"), lambda n, m: n + m["n"])
+
     reach = F.ceil((F.col("n") + 4) * STRETCH).cast("int")
     pairs = hits.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (F.col("d.words") == F.col("i.words")) & (F.col("d.whole") == F.col("i.whole"))).select(
         "doc_id", "item_id", "names", "n", F.floor(F.col("d.at") / reach).alias("part"), F.struct(
-            (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("place"), (F.col("d.word") - F.col("i.word")).alias("start"),
+            (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("place"), (word("d") - word("i")).alias("start"),
             F.filter(F.transform("i.words", slot), lambda s: s.isNotNull()).alias("slots")).alias("hit"))
     # parts of two reaches that overlap by one, so each stretch lies in one of them
     parts = pairs.withColumn("part", F.explode(F.sequence(F.greatest(F.lit(0), F.col("part") - 1), F.col("part"))))
