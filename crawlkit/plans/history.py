@@ -17,8 +17,8 @@ from crawlkit.sources.tables import read_table
 from crawlkit.streaming.store import BatchTable
 
 CHECKS = ["url", "key", "host", "hash", "time"]
-# Newest crawl rounds that measure a change model learned from the others.
-MEASURING_ROUNDS = 2
+# Last crawl round that the change model learns from; later ones measure it.
+LEARNED_ROUND = 5
 
 # ---------------------------------------------------------------- quality
 
@@ -213,27 +213,28 @@ def with_history(pages: DataFrame, observations: DataFrame, last_round: int) ->
         {"observations": F.coalesce("_n", none), "changes": F.coalesce("_c", none)}).drop("_n", "_c")
 
 
-def url_change_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chance of change of every curated page, learned from all crawl rounds.
+def score_pages(spark: SparkSession, base_dir: str, out: str, last_round: int = LEARNED_ROUND) -> DataFrame:
+    """Curated pages with their chance of change, learned from crawl rounds up to ``last_round``.
 
-    The log loss over the newest rounds of a model learned from the others goes to ``report``,
-    beside that of one share for all pages.
+    The log loss over the later rounds goes to ``report`` in the folder ``out``, beside that of
+    one share for all pages.
     """
-    out = new_output_dir(spark, "url_change_model")
     crawl, curated = read_table(spark, base_dir, "crawl_records"), read_table(spark, base_dir, "curated_pages")
     change_observations(crawl, curated).write.parquet(f"{out}/observations")
     seen = spark.read.parquet(f"{out}/observations")
-    rounds = sorted(r["round_id"] for r in seen.select("round_id").where("round_id is not null").distinct().collect()) or [0]
-    split = rounds[max(0, len(rounds) - 1 - MEASURING_ROUNDS)]
-    model = ChangeModel.fit(seen, split)
-    early, late = F.col("round_id") <= split, F.col("round_id") > split
+    model = ChangeModel.fit(seen, last_round)
+    early, late = F.col("round_id") <= last_round, F.col("round_id") > last_round
     plain = seen.filter(early).agg(F.avg(F.col("changed").cast("int"))).first()[0]
-    measured = with_history(seen.filter(late), seen, split)
+    measured = with_history(seen.filter(late), seen, last_round)
     measured.agg(F.count(F.lit(1)).alias("observations"), _log_loss(model.chance()).alias("log_loss"),
                  _log_loss(F.lit(plain).cast("double")).alias("log_loss_of_one_share")).write.parquet(f"{out}/report")
-    whole = ChangeModel.fit(seen, rounds[-1])
-    pages = with_history(curated.select("url_key", _stored_page().alias("stored_page")), seen, rounds[-1])
-    return pages.select("url_key", "observations", "changes", whole.chance().alias("p_change"))
+    pages = with_history(curated.select("url_key", "host", _stored_page().alias("stored_page")), seen, last_round)
+    return pages.select("url_key", "host", "observations", "changes", model.chance().alias("p_change"))
+
+
+def url_change_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance of change of every curated page, with the observations it rests on."""
+    return score_pages(spark, base_dir, new_output_dir(spark, "url_change_model")).drop("host")
 
 
 # ---------------------------------------------------------------- expected-result SQL (DuckDB)

@@ -52,6 +52,10 @@ TABLE_DDL = {
     "command_logs": "run_id bigint, kind string, exit_code int, line_no int, line string",
     "markdown_docs": "doc_id bigint, path string, text string",
     "storage_objects": "path string, listed_at timestamp, size_bytes bigint, last_modified timestamp",
+    "fetch_log": "fetch_id bigint, url string, fetched_at timestamp, status int, content_hash string",
+    "domain_rules": "rule_id bigint, domain string, action string",
+    "robots_fetches": "file_id bigint, url string, fetched_at timestamp, status int, body binary",
+    "feed_responses": "response_id bigint, feed string, round_id int, fetched_at timestamp, body string",
 }
 
 SEED_DDL = "url string, host string, priority double, lastmod timestamp, is_hidden boolean"

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "crawl_records", "curated_pages", "site_files", "clusters", "monitor_events", "stage_runs",
     "cluster_snapshots", "cloud_resources", "instance_offers", "command_logs", "markdown_docs", "storage_objects",
+    "fetch_log", "domain_rules", "robots_fetches", "feed_responses",
 ]
 
 

@@ -162,9 +162,9 @@ def test_the_clock_raises_alarms_without_events(spark, tmp_path):
     assert [(r["cluster"], r["raised_at"].astimezone(UTC)) for r in rows] == [("quiet", now - dt.timedelta(minutes=20))]
 
 
-def test_change_model_scores_pages_with_all_rounds(spark, sf01):
+def test_change_model_counts_the_rounds_it_learns_from(spark, sf01):
     crawl, curated = (history.read_table(spark, sf01, name) for name in ("crawl_records", "curated_pages"))
     seen = history.change_observations(crawl, curated)
-    expected = {r.url_key: (r.n, r.c) for r in seen.groupBy("url_key").agg(F.count("*").alias("n"), F.count_if("changed").alias("c")).collect()}
+    expected = {r.url_key: (r.n, r.c) for r in seen.where("round_id <= 5").groupBy("url_key").agg(F.count("*").alias("n"), F.count_if("changed").alias("c")).collect()}
     found = history.url_change_model(spark, sf01).collect()
     assert all((r.observations, r.changes) == expected.get(r.url_key, (0, 0)) and 0 < r.p_change < 1 for r in found)
