@@ -122,7 +122,7 @@ def parse_sitemap(doc: bytes | None) -> tuple[str | None, list[tuple], str | Non
     if doc is None:
         return None, [], "no_body"
     try:
-        root = ElementTree.fromstring(doc)
+        root = ElementTree.fromstring(doc, ElementTree.XMLParser(encoding="utf-8"))  # whatever the file declares
     except (ElementTree.ParseError, ValueError, UnicodeError):
         return None, [], "invalid_xml"
     kind = _local(root.tag)
@@ -188,12 +188,13 @@ def normalize_space(parts: list[str]) -> str:
 
 
 class _PageParser(HTMLParser):
-    # content up to the end tag is text; the two last also hold character references
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+    # content up to the end tag is text; that of the first two also holds character references
+    REFERENCES = ("title", "textarea")
+    CDATA_CONTENT_ELEMENTS = (*REFERENCES, "script", "style", "iframe", "xmp", "noembed", "noframes")
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[tuple[str, bool, bool]] = []  # open elements: tag, hidden, part of a template
         self.in_body = False
         self.title: list[str] | None = None
         self.title_done = False
@@ -212,6 +213,9 @@ class _PageParser(HTMLParser):
     def _hidden_now(self) -> bool:
         return bool(self.stack) and self.stack[-1][1]
 
+    def _in_template(self) -> bool:
+        return bool(self.stack) and self.stack[-1][2]
+
     def body_text(self, hidden: bool) -> list[str]:
         """The text nodes inside (or outside) hidden elements, in page order."""
         all_hidden = any(_is_hidden(a) for a in self.root_attrs.values())
@@ -265,34 +269,34 @@ class _PageParser(HTMLParser):
         if tag == "a":
             self._pop_to("a", _SCOPE)
             href = a.get("href", False)
-            if href is not False:
+            if href is not False and not self._in_template():
                 self.links.append(href or "")
         if tag == "meta":
             key = a["name"] if "name" in a and a["name"] is not None else a.get("property")
             content = a.get("content")
-            if key is not None and content is not None:
+            if key is not None and content is not None and not self._in_template():
                 self.items.append(("meta", key.lower(), content, None))
         if tag in _VOID:
             return
-        hidden = self._hidden_now() or _is_hidden(a)
+        hidden, inert = self._hidden_now() or _is_hidden(a), self._in_template() or tag == "template"
         if tag in ("script", "style"):
             self.raw = tag
             self.raw_parts = []
-            self.raw_ld = tag == "script" and (a.get("type") or "").strip().lower() == "application/ld+json"
-            self.stack.append((tag, hidden))
+            self.raw_ld = tag == "script" and not inert and (a.get("type") or "").strip().lower() == "application/ld+json"
+            self.stack.append((tag, hidden, inert))
             return
-        if tag == "title" and not self.title_done and self.title is None:
+        if tag == "title" and not inert and not self.title_done and self.title is None:
             self.title = []
             self.in_title = True
-        self.stack.append((tag, hidden))
+        self.stack.append((tag, hidden, inert))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID and self.stack and self.stack[-1][0] == tag and tag not in ("script", "style"):
-            self.stack.pop()
-            if tag == "title" and self.in_title:
-                self.in_title = False
-                self.title_done = True
+        if any(t in ("svg", "math") for t, *_ in self.stack):  # elsewhere HTML ignores the slash
+            if self.stack[-1][0] == tag:
+                self.stack.pop()
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("script", "style") and self.raw == tag:
@@ -318,7 +322,9 @@ class _PageParser(HTMLParser):
         if self.raw is not None:
             self.raw_parts.append(data)
             return
-        if self.cdata_elem:
+        if self._in_template():
+            return
+        if self.cdata_elem in self.REFERENCES:
             data = unescape(data)
         if self.in_title and self.title is not None:
             self.title.append(data)
@@ -349,7 +355,7 @@ class _PageParser(HTMLParser):
             self._jsonld("".join(self.raw_parts))
         self.raw = None
         super().close()
-        if self.cdata_elem in ("title", "textarea"):  # never closed: the rest of the page is its text
+        if self.cdata_elem and self.cdata_elem not in ("script", "style"):  # never closed: the rest of the page is its text
             self.handle_data(self.rawdata)
 
 
@@ -453,9 +459,20 @@ def parse_page(html: str | None, base_key: str | None = None, base_host: str | N
     }
 
 
+def page_blocks(html: str | None) -> list[str]:
+    """The visible text nodes of a page in order, each with its white space collapsed; empty ones left out."""
+    p = _PageParser()
+    try:
+        p.feed(html or "")
+        p.close()
+    except Exception:  # what came before the broken markup still counts
+        pass
+    return [text for text in (normalize_space([node]) for node in p.body_text(hidden=False)) if text]
+
+
 # ---------------------------------------------------------------- JSON feeds
 
-_DATE_GMT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$")
+_DATE_GMT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\Z", re.ASCII)
 
 
 def parse_plain_datetime(value: object) -> dt.datetime | None:
@@ -573,3 +590,15 @@ def flatten_array_items(body: str | None, sep: str = ".") -> list[tuple[int, str
             for path, kind, text in flatten_value(item, None, sep):
                 rows.append((i, path, kind, text))
     return rows
+
+
+def flatten_feed(body: str | None) -> tuple[int, list[tuple[int, str, str]]]:
+    """Object elements of a JSON array body: how many, and their distinct ``(item, path, json_type)``."""
+    try:
+        value = loads_exact(body) if body is not None else None
+    except (ValueError, RecursionError):
+        return 0, []
+    if isinstance(value, _Obj) or not isinstance(value, list):
+        return 0, []
+    items = [item for item in value if isinstance(item, _Obj)]
+    return len(items), sorted({(i, path, kind) for i, item in enumerate(items) for path, kind, _ in flatten_value(item)})

@@ -223,6 +223,17 @@ def _robots_regex(value: Column) -> Column:
     return F.concat(F.lit("^"), F.array_join(pieces, ".*"), F.when(anchored, F.lit("$")).otherwise(F.lit("")))
 
 
+def agent_rules(rules: DataFrame, agent: str) -> DataFrame:
+    """``file_id, directive, value`` of the groups that name ``agent``, else of the ``*`` groups; empty values match nothing."""
+    usable = rules.filter(F.col("directive").isin("allow", "disallow"))
+    usable = usable.withColumn("_named", F.array_contains(F.col("agents"), agent.lower())).withColumn(
+        "_star", F.array_contains(F.col("agents"), "*"))
+    has_named = usable.groupBy("file_id").agg(F.max(F.col("_named").cast("int")).alias("_has_named"))
+    return usable.join(has_named, "file_id").filter(
+        F.when(F.col("_has_named") == 1, F.col("_named")).otherwise(F.col("_star"))
+    ).filter(F.col("value") != "").select("file_id", "directive", "value")
+
+
 def apply_robots(urls: DataFrame, files: DataFrame, rules: DataFrame, agent: str = ROBOTS_AGENT) -> DataFrame:
     """Allowed verdict and winning rule for each distinct ``url_key`` of ``urls``.
 
@@ -240,14 +251,7 @@ def apply_robots(urls: DataFrame, files: DataFrame, rules: DataFrame, agent: str
     latest = robots.groupBy("host").agg(
         F.max_by(F.struct("file_id", "status"), F.struct("fetched_at", "file_id")).alias("f")
     ).select("host", F.col("f.file_id").alias("file_id"), F.col("f.status").alias("status"))
-    a = agent.lower()
-    usable = rules.filter(F.col("directive").isin("allow", "disallow"))
-    usable = usable.withColumn("_named", F.array_contains(F.col("agents"), a)).withColumn(
-        "_star", F.array_contains(F.col("agents"), "*"))
-    has_named = usable.groupBy("file_id").agg(F.max(F.col("_named").cast("int")).alias("_has_named"))
-    chosen = usable.join(has_named, "file_id").filter(
-        F.when(F.col("_has_named") == 1, F.col("_named")).otherwise(F.col("_star"))
-    ).filter(F.col("value") != "").select("file_id", "directive", "value")
+    chosen = agent_rules(rules, agent)
     chosen = chosen.withColumn("_re", _robots_regex(F.col("value"))).withColumn("_len", F.length("value"))
     with_file = targets.join(latest, "host", "left")
     matched = with_file.join(chosen.withColumnRenamed("file_id", "_rule_file"),
@@ -374,3 +378,48 @@ def extract_structured_data(parsed: DataFrame) -> DataFrame:
     """Meta tags and JSON-LD members: ``record_id, ordinal, source, key, value, error``."""
     return parsed.select("record_id", F.explode("page.items").alias("s")).select("record_id", "s.*")
 
+
+
+def page_blocks(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Adds ``blocks``, the visible text nodes of each page in order."""
+    return with_parsed_columns(pages, [body], "blocks array<string>", lambda html: (parsers.page_blocks(html),))
+
+
+def own_text(pages: DataFrame) -> DataFrame:
+    """Replaces ``blocks`` of ``pages(url_key, host, blocks)`` by each page's own ``text`` and the number ``removed``.
+
+    A block goes if more than half of its host's pages, and at least two, have exactly the same.
+    A host has at most twice as many such blocks as its average page, so each page can carry the
+    list of its host.
+    """
+    marks = pages.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: F.md5(b.cast("binary"))))).alias("mark"))
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    common = marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(sizes, "host").where("n * 2 > pages")
+    repeated = common.groupBy("host").agg(F.collect_list("mark").alias("_repeated"))
+    own = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("_repeated", F.array().cast("array<string>")), F.md5(b.cast("binary"))))
+    rest = pages.join(repeated, "host", "left").withColumn("_own", own)
+    return rest.withColumn("text", F.array_join("_own", " ")).withColumn(
+        "removed", (F.size("blocks") - F.size("_own")).cast("long")).drop("blocks", "_own", "_repeated")
+
+
+def audit_robots(fetches: DataFrame, files: DataFrame, agent: str = ROBOTS_AGENT) -> DataFrame:
+    """Verdict of the robots file in force at each of ``fetches(record_id, url_key, fetched_at)``: ``file_id, allowed, rule``.
+
+    That is the host's latest file fetched no later (ties: larger file_id), even if it failed.
+    Each file is in force until the next one of its host, so a fetch meets exactly one by a join
+    on host and time.  The rules of a file are matched once for each URL, not for each fetch.
+    """
+    robots = files.where(reject_reason(F.col("url")).isNull()).withColumn("_key", url_key(F.col("url")))
+    robots = robots.where(key_path(F.col("_key")) == "/robots.txt").select("file_id", "status", "fetched_at", key_host(F.col("_key")).alias("host")).distinct()
+    later = F.lead("fetched_at").over(Window.partitionBy("host").orderBy("fetched_at", "file_id"))
+    spans = robots.select("host", "file_id", "status", F.col("fetched_at").alias("_from"), later.alias("_to"))
+    timed = fetches.withColumn("host", key_host(F.col("url_key"))).alias("f").join(
+        spans.alias("s"), (F.col("f.host") == F.col("s.host")) & (F.col("fetched_at") >= F.col("_from"))
+        & (F.col("_to").isNull() | (F.col("fetched_at") < F.col("_to"))), "left").select("f.record_id", "f.url_key", "s.file_id", "s.status")
+    asked = timed.where("status = 200").select("url_key", "file_id").distinct()
+    rules = agent_rules(parse_robots(files), agent).withColumn("_re", _robots_regex(F.col("value")))
+    hits = asked.withColumn("target", key_target(F.col("url_key"))).join(rules, "file_id").where(F.expr("target RLIKE _re"))
+    best = hits.groupBy("url_key", "file_id").agg(F.max(F.struct(F.length("value").alias("n"), (F.col("directive") == "allow").alias("allow"), "value")).alias("w"))
+    failed = F.col("file_id").isNotNull() & (F.col("status").isNull() | (F.col("status") >= 500))
+    return timed.join(best, ["url_key", "file_id"], "left").select(
+        "record_id", "url_key", "file_id", (~failed & F.coalesce("w.allow", F.lit(True))).alias("allowed"), F.col("w.value").alias("rule"))

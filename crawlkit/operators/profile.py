@@ -87,3 +87,34 @@ def describe_numeric(values: DataFrame, by: str = "path", value: str = "v") -> D
         out = out.withColumn(k, lo + (hi - lo) * (p - F.floor(p)))
     std = F.when(F.col("count") > 1, F.col("std"))
     return out.select(by, F.col("count").cast("long"), "mean", std.alias("std"), "min", "q25", "q50", "q75", "max")
+
+
+def schema_history(responses: DataFrame) -> DataFrame:
+    """Paths of each feed by round, with their share, types and change since the feed's previous round.
+
+    ``responses(feed, round_id, body)`` holds JSON arrays; rounds without any object are skipped.
+    Only counts of paths meet in a feed, never its items.
+    """
+    ddl = "items bigint, leaves array<struct<item:int,path:string,json_type:string>>"
+    parsed = with_parsed_columns(responses.select("feed", "round_id", "body"), ["body"], ddl, parsers.flatten_feed).drop("body")
+    # one row for each path of a response
+    per_path = F.transform(F.array_distinct("leaves.path"), lambda p: F.struct(
+        p.alias("path"), F.size(F.array_distinct(F.transform(F.filter("leaves", lambda x: x["path"] == p), lambda x: x["item"]))).alias("n"),
+        F.array_distinct(F.transform(F.filter("leaves", lambda x: x["path"] == p), lambda x: x["json_type"])).alias("types")))
+    counted = parsed.where("items > 0").select("feed", "round_id", "items", per_path.alias("paths"))
+    path = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("path"), F.col("items").cast("int").alias("n"), F.array().cast("array<string>").alias("types"))), "paths")
+    sums = counted.select("feed", "round_id", F.explode(path).alias("p")).groupBy("feed", "round_id", "p.path").agg(
+        F.sum("p.n").alias("items"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("p.types")))).alias("types"))
+    totals = sums.where("path is null").select("feed", "round_id", F.col("items").alias("total"))
+    order = Window.partitionBy("feed").orderBy("round_id")
+    rounds = totals.withColumn("previous", F.lag("round_id").over(order)).withColumn("next", F.lead("round_id").over(order))
+    paths = sums.where("path is not null")
+    now = paths.select("feed", "round_id", "path", "items", F.array_join("types", ",").alias("types"))
+    before = paths.join(rounds, ["feed", "round_id"]).where("next is not null").select(
+        "feed", F.col("next").alias("round_id"), "path", F.array_join("types", ",").alias("old"))
+    both = now.join(before, ["feed", "round_id", "path"], "full").join(rounds, ["feed", "round_id"])
+    change = (F.when(F.col("previous").isNull(), F.lit(None)).when(F.col("old").isNull(), "new").when(F.col("types").isNull(), "lost")
+              .when(F.col("old") != F.col("types"), "changed").otherwise("same"))
+    items = F.coalesce("items", F.lit(0)).cast("long")
+    return both.select("feed", "round_id", "path", items.alias("items"), (items / F.col("total")).alias("share"),
+                       F.coalesce("types", F.lit("")).alias("types"), change.alias("change"))

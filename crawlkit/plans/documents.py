@@ -88,6 +88,12 @@ def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.describe_numeric(leaves.select("path", F.col("value").cast("double").alias("v")), "path", "v")
 
 
+def feed_schema_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of every saved REST feed by round: new, lost, changed in type or the same."""
+    responses = read_table(spark, base_dir, "feed_responses").dropDuplicates(["response_id"])
+    return profile.schema_history(responses)
+
+
 def snapshot_json_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each snapshot's node list as a JSON list response, then load it back one row per item."""
     out = new_output_dir(spark, "snapshot_json_load")

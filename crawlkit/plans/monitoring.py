@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.operators import monitor
+from crawlkit.operators import abuse, monitor
 from crawlkit.session import new_output_dir
 from crawlkit.sources.tables import read_table
 
@@ -99,6 +99,24 @@ def blocked_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitor.blocked_ips(monitor.abuse_exits(_events(spark, base_dir)))
 
 
+def blocked_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest address ranges that hold all blocked addresses and none in good standing."""
+    return abuse.blocked_ranges(_events(spark, base_dir).filter(F.col("kind") == "pod_exit"))
+
+
+def abuse_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for clusters whose IP-abuse exits run above their usual rate.
+
+    How many alarms a week to expect from exits scattered at random goes to ``false_alarms``.
+    """
+    out = new_output_dir(spark, "abuse_bursts")
+    found = monitor.abuse_exits(_events(spark, base_dir)).select("event_id", "cluster", "ts")
+    abuse.window_counts(found, SPAN_START, SPAN_END).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    abuse.expected_false_alarms(counts).write.parquet(f"{out}/false_alarms")
+    return abuse.abuse_bursts(counts, SPAN_START)
+
+
 def latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 newest distinct monitor events."""
     events = monitor.distinct_events(_events(spark, base_dir))
@@ -230,3 +248,16 @@ SELECT * FROM (
   SELECT (row_number() OVER (ORDER BY ts DESC, event_id DESC))::INTEGER AS rank, event_id, ts, cluster, node, kind,
          exit_code FROM ev) WHERE rank <= 20
 """
+
+BLOCKED_RANGES_SQL = """
+WITH seen AS (SELECT list_reduce(list_transform(string_split(node_ip, '.'), lambda x: x::BIGINT), lambda a, b: a * 256 + b) AS ip,
+                     coalesce(bool_or(exit_code = 2), false) AS bad
+              FROM monitor_events WHERE kind = 'pod_exit'
+                AND regexp_full_match(node_ip, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.|$)){4}') AND NOT suffix(node_ip, '.') GROUP BY ip),
+sized AS (SELECT b.ip, coalesce(max(33 - length(bin(xor(b.ip, g.ip)))), 0) AS size
+          FROM seen b LEFT JOIN seen g ON NOT g.bad WHERE b.bad GROUP BY b.ip),
+blocks AS (SELECT min(ip) AS low, max(ip) AS high, count(*)::BIGINT AS blocked FROM sized GROUP BY size, ip // (1::BIGINT << (32 - size))),
+cut AS (SELECT *, CASE WHEN low = high THEN 32 ELSE 32 - length(bin(xor(low, high))) END AS prefix FROM blocks),
+base AS (SELECT *, low // (1::BIGINT << (32 - prefix)) * (1::BIGINT << (32 - prefix)) AS b FROM cut)
+SELECT (b // 16777216) || '.' || (b // 65536 % 256) || '.' || (b // 256 % 256) || '.' || (b % 256) || '/' || prefix AS cidr, blocked FROM base
+"""

@@ -284,6 +284,24 @@ def _parsed_pages(crawl: DataFrame) -> DataFrame:
     return extract.extract_pages(pages.select("record_id", "url_key", "host", "is_hidden", "body")).drop("body")
 
 
+def page_own_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text of the newest fetch of every page without the blocks that its host repeats on most pages."""
+    out = new_output_dir(spark, "page_own_text")
+    crawl = _fetched_pages(_crawl(spark, base_dir)).filter(reject_reason(F.col("url")).isNull())
+    pages = crawl.select("record_id", "fetched_at", url_key(F.col("url")).alias("url_key"), "body")
+    extract.page_blocks(pages).drop("body").write.parquet(f"{out}/blocks")
+    newest = curate.keep_best(spark.read.parquet(f"{out}/blocks"), ["url_key"], ["fetched_at", "record_id"])
+    newest.withColumn("host", key_host(F.col("url_key"))).write.parquet(f"{out}/newest")
+    return extract.own_text(spark.read.parquet(f"{out}/newest")).select("url_key", "host", "record_id", "text", "removed")
+
+
+def robots_compliance_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the robots file that a host had published at the time allowed each fetch."""
+    crawl = _crawl(spark, base_dir).filter(reject_reason(F.col("url")).isNull())
+    fetches = curate.distinct_records(crawl.select("record_id", url_key(F.col("url")).alias("url_key"), "fetched_at"))
+    return extract.audit_robots(fetches, read_table(spark, base_dir, "robots_fetches"))
+
+
 def page_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, language, visible text and markup-hidden text of every fetched HTML page."""
     return extract.page_content(_parsed_pages(_crawl(spark, base_dir)))
