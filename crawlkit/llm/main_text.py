@@ -32,10 +32,17 @@ ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|"
     r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|side-?bar|aside|footer|header|masthead|related|recommend\w*|"
     r"share|sharing|social|comments?|comment-?list|respond|replies|disqus|login|search|skip-?link|widget|toolbar)(?![a-z])", re.I)
+#: Words that turn such a name into the state of a larger part, as in has-sidebar or comments-open.
+STATES = set("has no not with without is open opened closed enabled disabled on off".split())
+COMMENTS = re.compile(r"comment|respond|replies|disqus", re.I)
 ATTR = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
 
+def _marks_aside(names: str) -> bool:
+    return any(ASIDE_NAMES.search(n) and STATES.isdisjoint(re.split("[-_]+", n.lower())) for n in names.split())
+
+
 def _is_aside(name: str, attrs: str) -> bool:
     if name in ASIDE_TAGS:
         return True
@@ -46,7 +53,7 @@ def _is_aside(name: str, attrs: str) -> bool:
         own.get("role", "").lower() in ASIDE_ROLES or own.get("aria-hidden", "").lower() == "true"
         or re.search(r"(?:^|\s)hidden(?:\s|=|$)", ATTR.sub(lambda m: f" {m[1]} ", attrs)) is not None
         or "display:none" in own.get("style", "").replace(" ", "").lower()
-        or bool(ASIDE_NAMES.search(own.get("class", "") + " " + own.get("id", "")))
+        or _marks_aside(own.get("class", "") + " " + own.get("id", ""))
     )
 
 
@@ -57,7 +64,28 @@ def lines_of(page: str | None) -> list[tuple[str, int, int, tuple[int, ...]]]:
     adverts, forms, scripts, styles and reader comments are left out with all they hold.
     The number is 0 outside ``article`` and ``main``; an article inside another one belongs to it.
     Boxes are numbered from the outermost on, and given only for lines outside articles.
+    A page may stand in a form or another such element as a whole.  If no article lies outside,
+    an element that holds one, or most of the page's text, isn't left out; reader comments always are.
+    """
+    wraps: set[int] = set()
+    while True:
+        lines, left_out = _read_lines(page or "", wraps)
+        if any(article for _, _, article, _ in lines):
+            return lines
+        rest = sum(len(text) for text, *_ in lines) + sum(size for _, size, _ in left_out)
+        more = {at for at, size, holds in left_out if holds or size * 2 > rest}
+        if not more:
+            return lines
+        wraps |= more
+
+
+def _read_lines(page: str, wraps: set[int]) -> tuple[list[tuple[str, int, int, tuple[int, ...]]], list[tuple[int, int, bool]]]:
+    """Lines of a page, and the elements left out that may wrap it: place, characters of text and whether an article lies inside.
+
+    Elements that start at ``wraps`` are read like any other.
     """
+    left_out: list[tuple[int, int, bool]] = []
+    wrapper: list | None = None
     lines: list[tuple[str, int, int, tuple[int, ...]]] = []
     parts: list[str] = []
     stack: list[str] = []
@@ -74,11 +102,16 @@ def lines_of(page: str | None) -> list[tuple[str, int, int, tuple[int, ...]]]:
         parts.clear()
         linked = 0
 
-    for m in TOKEN.finditer(page or ""):
+    for m in TOKEN.finditer(page):
+        if wrapper and not aside:
+            left_out.append(tuple(wrapper))
+            wrapper = None
         if m["text"] is not None:
             if not aside:
                 parts.append(m["text"])
                 linked += len(m["text"]) if links else 0
+            elif wrapper:
+                wrapper[1] += 0 if links else len(m["text"].strip())
             continue
         if m["name"] is None:
             continue
@@ -104,13 +137,17 @@ def lines_of(page: str | None) -> list[tuple[str, int, int, tuple[int, ...]]]:
             stack.append(name)
             places.append(m.start())
             links += name == "a"
-            if not aside and _is_aside(name, m["attrs"]):
+            if aside and wrapper:
+                wrapper[2] = wrapper[2] or name in ("article", "main")
+            if not aside and m.start() not in wraps and _is_aside(name, m["attrs"]):
                 aside = len(stack)
+                if name not in ("nav", "header", "footer", "aside", "menu", "head") and not COMMENTS.search(m["attrs"]):
+                    wrapper = [m.start(), 0, False]
             elif not aside and name in ("article", "main") and not article:
                 articles += 1
                 article, inside = articles, len(stack)
     end_line()
-    return lines
+    return lines, left_out + ([tuple(wrapper)] if wrapper else [])
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
