@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.operators import abuse, monitor
+from crawlkit.operators import abuse, logs, monitor, templates
 from crawlkit.session import new_output_dir
 from crawlkit.sources.tables import read_table
 
@@ -99,6 +99,24 @@ def blocked_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitor.blocked_ips(monitor.abuse_exits(_events(spark, base_dir)))
 
 
+def log_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The template of every command log line, and whether it occurs in failed runs only.
+
+    Templates of failed runs, with their numbers of lines and runs, go to ``failed_only``.
+    """
+    out = new_output_dir(spark, "log_templates")
+    rows = logs.distinct_lines(read_table(spark, base_dir, "command_logs"))
+    named = rows.join(templates.line_templates(rows), "line").select("run_id", "line_no", "exit_code", "template")
+    named.write.parquet(f"{out}/lines")
+    named = spark.read.parquet(f"{out}/lines")
+    uses = named.groupBy("template").agg(
+        F.min(F.col("exit_code") != 0).alias("failed_only"), F.count(F.lit(1)).alias("lines"), F.countDistinct("run_id").alias("runs"))
+    uses.write.parquet(f"{out}/templates")
+    uses = spark.read.parquet(f"{out}/templates")
+    uses.filter("failed_only").drop("failed_only").write.parquet(f"{out}/failed_only")
+    return named.join(uses, "template").select("run_id", "line_no", "template", "failed_only")
+
+
 def blocked_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fewest address ranges that hold all blocked addresses and none in good standing."""
     return abuse.blocked_ranges(_events(spark, base_dir).filter(F.col("kind") == "pod_exit"))
