@@ -131,8 +131,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``documents`` with only the smallest doc_id of each near-duplicate group, all columns kept.
 
-    Documents without words share fingerprint 0 and count as one group.
+    Documents without words share fingerprint 0 and count as one group.  Documents without a
+    doc_id can't be told apart and all stay.
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
     keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_keep")).distinct()
-    return documents.join(keep, F.col("doc_id") == F.col("_keep"), "left_semi")
+    named = documents.join(keep, F.col("doc_id") == F.col("_keep"), "left_semi")
+    return named.union(documents.where("doc_id is null"))
