@@ -14,8 +14,10 @@ from crawlkit.llm import decontamination, mixing, queries, simhash, tables
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents teach; texts without letters go."""
-    found = queries.predict_languages(docs, docs)
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    # other columns travel as one, so none of them can clash with the prediction's
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest")
+    found = queries.predict_languages(docs.select("text", rest), docs)
+    return found.where("lang_pred <> 'und'").select("text", "_rest.*").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     times = sizes.join(pieces.groupBy("row_id").agg(F.sum("words").alias("taken")), "row_id").groupBy("doc_id").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
     times = times.where("_times > 0").select(F.col("doc_id").alias("_id"), "_times")
-    mixed = docs.join(times, F.col("doc_id") == F.col("_id"))
+    mixed = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
