@@ -139,9 +139,9 @@ def decide_hosts(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     endings = F.expr("transform(sequence(1, length(host) - length(replace(host, '.', '')) + 1), n -> substring_index(host, '.', -n))")
     matches = hosts.select("host").distinct().withColumn("domain", F.explode(endings)).join(rules, "domain")
     best = matches.groupBy("host").agg(F.max(F.struct(F.length("domain").alias("n"), "domain", "allow")).alias("best"))
-    open_list = rules.agg((~F.coalesce(F.max("some"), F.lit(False))).alias("open"))
-    return hosts.select("host").distinct().join(best, "host", "left").crossJoin(F.broadcast(open_list)).select(  # one row
-        "host", F.coalesce("best.allow", "open").alias("allowed"), F.col("best.domain").alias("domain"))
+    some_allowed = bool(rules.agg(F.max("some")).first()[0])
+    return hosts.select("host").distinct().join(best, "host", "left").select(
+        "host", F.coalesce("best.allow", F.lit(not some_allowed)).alias("allowed"), F.col("best.domain").alias("domain"))
 
 
 # ---------------------------------------------------------------- budget
