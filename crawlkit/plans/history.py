@@ -96,9 +96,7 @@ def table_as_of(feed: BatchTable, curated: DataFrame, round_id: int,
 
 
 def feed_round(feed: BatchTable, curated: DataFrame, crawl: DataFrame, round_id: int) -> None:
-    """Add what crawl round ``round_id`` (0 or more) changed to the feed; a round already there adds nothing."""
-    if feed.log.committed(round_id):
-        return
+    """Add what crawl round ``round_id`` (0 or more) changed to the feed; a round already there is replaced by the same rows."""
     incoming = curate.keyed_records(crawl.filter(F.col("round_id") == round_id))
     current = table_as_of(feed, curated, round_id - 1, ["url_key", *curate.NEWEST_FIRST])
     feed.write(changed_rows(incoming, current), round_id)
@@ -111,10 +109,9 @@ def curated_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in sorted(r[0] for r in crawl.select("round_id").distinct().collect()):
         feed_round(feed, curated, crawl, r)
     columns = ["url_key", "action", "record_id", "previous_record_id", "fetched_at", "content_hash"]
-    rounds = feed.log.committed_ids()
-    if not rounds:
+    rows = feed.rows()
+    if rows is None:
         return changed_rows(curated.limit(0), curated).select(F.lit(0).alias("round_id"), *columns)
-    rows = spark.read.parquet(*[feed.log.version_of(r) for r in rounds])
     return rows.select(F.col("batch_id").cast("int").alias("round_id"), *columns)
 
 

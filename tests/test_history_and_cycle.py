@@ -45,7 +45,7 @@ def test_feed_rebuilds_the_table_of_any_round_and_adds_no_round_twice(spark, tmp
     feed = BatchTable(spark, str(tmp_path / "feed"), ["url_key"])
     for r in (1, 2, 1, 2):
         history.feed_round(feed, curated, crawl, r)
-    actions = {(r["batch_id"], r["record_id"], r["action"], r["previous_record_id"]) for r in spark.read.parquet(*feed.paths()).collect()}
+    actions = {(r["batch_id"], r["record_id"], r["action"], r["previous_record_id"]) for r in feed.rows().collect()}
     assert actions == {(1, 3, "updated", 1), (2, 5, "refreshed", 3), (2, 6, "inserted", None)}
     held = lambda n: sorted(r["record_id"] for r in history.table_as_of(feed, curated, n).collect())
     assert (held(0), held(1), held(2)) == ([1, 2], [2, 3], [2, 5, 6])
@@ -143,7 +143,7 @@ def test_a_silence_raises_one_alarm_also_over_restarts(spark, tmp_path):
         watch.follow(src)
     got = {tuple(v.astimezone(UTC) if isinstance(v, dt.datetime) else v for v in r) for r in watch.log().collect()}
     assert got == {("quiet", at(10), None, None), ("c", at(25), at(15), at(40)), ("c", at(55), at(45), None)}
-    noticed = spark.read.parquet(*BatchTable(spark, f"{root}/alarms").paths()).collect()
+    noticed = spark.read.parquet(f"{root}/alarms/batches").collect()
     assert sorted((r["cluster"], r["raised_at"].astimezone(UTC)) for r in noticed) == [("c", at(25)), ("quiet", at(10))]
 
 
@@ -154,11 +154,11 @@ def test_the_clock_raises_alarms_without_events(spark, tmp_path):
     table, query = BatchTable(spark, f"{tmp_path}/clock_alarms"), watch.start_clock(interval_seconds=1)
     try:
         deadline = time.time() + 60
-        while time.time() < deadline and len(table.paths()) < 3:
+        while time.time() < deadline and (query.lastProgress or {"batchId": 0})["batchId"] < 3:
             time.sleep(0.5)
     finally:
         query.stop()
-    rows = spark.read.parquet(*table.paths()).collect()
+    rows = table.rows().collect()
     assert [(r["cluster"], r["raised_at"].astimezone(UTC)) for r in rows] == [("quiet", now - dt.timedelta(minutes=20))]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 
 import pytest
@@ -13,7 +12,7 @@ from crawlkit.operators import markdown
 from crawlkit.operators.extract import _robots_regex
 from crawlkit.plans import sites, streams
 from crawlkit.sources.tables import read_snapshot, read_table, write_snapshot
-from crawlkit.streaming.store import BatchTable, CommitLog
+from crawlkit.streaming.store import BatchTable
 
 STREAMS = ["crawl_upsert_stream", "redelivery_dedup_stream", "monitor_stream_metrics", "taint_state_stream", "heartbeat_stream"]
 
@@ -33,9 +32,10 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, parts, name):
     assert one == many and one
 
 
-def test_a_replayed_batch_runs_but_is_written_once(spark, tmp_path):
+def test_a_batch_that_runs_again_replaces_its_rows(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), ["k"])
-    table.write(spark.createDataFrame([(1, "first")], "k int, v string"), 0)
+    table.write(spark.createDataFrame([(1, "first"), (2, "first")], "k int, v string"), 0)
+    table.write(spark.createDataFrame([(3, "next")], "k int, v string"), 1)
     ran = spark.sparkContext.accumulator(0)
 
     def note(batches):
@@ -44,16 +44,7 @@ def test_a_replayed_batch_runs_but_is_written_once(spark, tmp_path):
             yield b
 
     table.write(spark.createDataFrame([(1, "again")], "k int, v string").mapInArrow(note, "k int, v string"), 0)
-    assert ran.value == 1 and [r.v for r in table.latest_rows().collect()] == ["first"]
-
-
-def test_a_marker_that_was_never_finished_is_not_seen(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
-    log.commit(0, "/a")
-    (tmp_path / "_commits" / ".unfinished").write_text("")
-    log.commit(0, "/b")
-    assert log.latest() == "/a" and log.committed_ids() == [0]
-    assert os.path.exists(tmp_path / "_commits" / f"{0:020d}")
+    assert ran.value == 1 and sorted((r.k, r.v, r.batch_id) for r in table.rows().collect()) == [(1, "again", 0), (3, "next", 1)]
 
 
 def test_robots_rule_with_a_quote_end(spark):
