@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from crawlkit.llm.tables import kept
+
 #: Raise this with every change of the rules below; texts scanned under an older version are scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -21,10 +23,16 @@ PATTERNS = [
     ("private_key", "-----BEGIN", re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----")),
     ("web_token", "eyJ", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+")),
     ("forge_token", "gh", re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")),
-    ("url_login", "://", re.compile(r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@")),
+    ("forge_pat", "github_pat_", re.compile(r"github_pat_[A-Za-z0-9_]{22,}")),
+    ("chat_token", "xox", re.compile(r"xox[abeoprs]-[A-Za-z0-9-]{10,}")),
+    ("maps_key", "AIza", re.compile(r"AIza[A-Za-z0-9_-]{35}")),
+    ("url_login", "://", re.compile(r"://[^\s/:@]++:[^\s/:@]{3,}+@")),
 ]
 KINDS = ["assign", *(kind for kind, _, _ in PATTERNS)]
 
+#: Memory that one address takes in a hash join, and the most that a task may give to it.
+ADDRESS_BYTES, HASH_JOIN_BYTES = 200, 64 << 20
+
 FINDINGS = "findings array<struct<kind string, start int, end int>>"
 
 
@@ -61,6 +69,10 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, version:
     first = blobs.groupBy("blob").agg(F.min("path_id").alias("path_id"))
     if ledger is not None:
         first = first.join(ledger.where(F.col("rule_version") == version), "blob", "left_anti")
+    first = kept(first)
+    # a hash join spares the sort of all texts, where each task's share of the addresses fits its memory
+    share = first.count() * ADDRESS_BYTES / int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = first.hint("shuffle_hash") if share <= HASH_JOIN_BYTES else first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -70,7 +82,7 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, version:
 
     texts = (
         versions.select(F.col("path_id").alias("_path"), "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_blob"))
-        .join(first.hint("shuffle_hash"), F.col("_path").eqNullSafe(F.col("path_id")) & (F.col("_blob") == F.col("blob")))
+        .join(first, F.col("_path").eqNullSafe(F.col("path_id")) & (F.col("_blob") == F.col("blob")))
         .select("blob", "text")
     )
     new = (  # a path that repeats with the same text would otherwise enter the ledger twice
@@ -79,7 +91,23 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, version:
     )
 
     def join(rows: DataFrame) -> DataFrame:
-        own = rows.where(F.col("rule_version") == version).select(F.col("blob").alias("_blob"), "findings")
+        own = rows.where(F.col("rule_version") == version).select(F.col("blob").alias("_blob"), "findings").dropDuplicates(["_blob"])
         return blobs.join(own, F.col("blob") == F.col("_blob")).drop("_blob")
 
     return new, join
+
+
+def scan_with_ledger(versions: DataFrame, path: str) -> DataFrame:
+    """``path_id``, ``blob`` and ``findings`` of every row of ``versions(path_id, text)``.
+
+    The ledger is a Parquet table at ``path``, created if absent.  Only texts that it doesn't
+    hold under the present rules are scanned, and their findings are added to it.  Runs that
+    add the same text at the same time do no harm.
+    """
+    spark = versions.sparkSession
+    schema = f"blob string, {FINDINGS}, rule_version int"
+    add = lambda rows: rows.select("blob", "findings", "rule_version").write.mode("append").partitionBy("rule_version").parquet(path)
+    add(spark.createDataFrame([], schema))
+    new, join = scan_versions(versions, spark.read.schema(schema).parquet(path))
+    add(new)
+    return join(spark.read.schema(schema).parquet(path))

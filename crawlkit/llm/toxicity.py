@@ -27,12 +27,20 @@ ORDER = 4
 _ODD = re.escape("".join(STANDS_FOR))
 #: Words that hold a disguised character beside a letter.
 LEET = re.compile(rf"(?<![^\W_])[{_ODD}]*[^\W\d_]+[{_ODD}][{_ODD}\w]*|(?<!\S)[{_ODD}]+[^\W\d_][{_ODD}\w]*")
-#: Four or more single characters kept apart by one separator each, none of them part of a longer word.
-SPACED = re.compile(rf"(?<![\w{_ODD}])[\w{_ODD}](?:[ ._~-][\w{_ODD}]){{3,}}(?![\w{_ODD}])")
+#: Four or more single characters kept apart by one or two separators each, none of them part of a longer word.
+SPACED = re.compile(rf"(?<![\w{_ODD}])[\w{_ODD}](?:[ ._~-]{{1,2}}[\w{_ODD}]){{3,}}(?![\w{_ODD}])")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
 WORD = re.compile(r"[^\W\d_]+")
-#: Longer tokens are keys, addresses or noise rather than disguised words.
+RUN = re.compile(r"(.)\1{3,}", re.S)
+#: No word sought has more letters; a token that still does with its runs shortened is a key, an address or noise.
 LONGEST = 40
+#: Cyrillic letters that look like Latin ones.
+TWINS = str.maketrans("аеіјорсухѕԁ", "aeijopcyxsd")
+GAPS = " ._~-"
+_NO_GAPS = str.maketrans("", "", GAPS)
+_NO_LATIN = str.maketrans("", "", LETTERS)
+#: A gap stands inside a word if at most this share of words ends with the letters before it.
+RARE_END = 0.05
 
 
 def _codes() -> dict[int, int]:
@@ -78,8 +86,9 @@ def letter_counts(documents: DataFrame) -> np.ndarray:
 class Restorer:
     """Finds disguised words and decodes each to its likeliest letters.
 
-    The channel may replace letters by look-alikes and repeat them.  A Viterbi search over
-    the lattice of possible letters weighs that against the character model of the corpus.
+    The channel may replace letters by look-alikes, repeat them and put gaps between them.  A
+    Viterbi search over the lattice of possible letters weighs that against the character
+    model of the corpus.
     """
 
     def __init__(self, counts: np.ndarray):
@@ -110,14 +119,34 @@ class Restorer:
     def words(self, text: str | None, known: Iterable[str] = ()) -> set[str]:
         """All distinct lower-case words of a text, and the restored form of disguised ones.
 
-        Spaced-out words run together, so ``known`` words are also looked for inside those.
+        Spaced-out words run together, so ``known`` words are also looked for inside those, and
+        so are ``known`` words cut by a gap where words hardly ever end.
         """
         low = (text or "").lower()
         found = set(WORD.findall(low))
-        odd = {w for w in found if len(w) <= LONGEST and REPEATED.search(w)} if REPEATED.search(low) else set()
-        odd |= {m.rstrip("!|*(+") for m in LEET.findall(low) if len(m) <= LONGEST}
-        spaced = {self.decode(re.sub(r"[ ._~-]", "", m)) for m in SPACED.findall(low)}
-        return found | {self.decode(w) for w in odd if w} | spaced | {w for s in spaced for w in known if w in s}
+        odd = {w for w in found if REPEATED.search(w)} if REPEATED.search(low) else set()
+        odd |= {m.rstrip("!|*(+") for m in LEET.findall(low)}
+        if not low.isascii():
+            found |= {t for w in found if not w.isascii() and w.translate(_NO_LATIN) != w and (t := w.translate(TWINS)).isascii()}
+        odd = {RUN.sub(r"\1\1\1", w) for w in odd}
+        spaced = {self.decode(m.translate(_NO_GAPS)) for m in SPACED.findall(low)}
+        closed = low.translate(_NO_GAPS) if known else ""
+        cut = {w for w in known if w not in found and w in closed and self._is_cut(w, low)}
+        return found | {self.decode(w) for w in odd if w and len(w) <= 3 * LONGEST} | spaced | {w for s in spaced for w in known if w in s} | cut
+
+    def _is_cut(self, word: str, low: str) -> bool:
+        """Whether ``word`` stands in the text with gaps at places where words hardly ever end."""
+        for m in _with_gaps(word).finditer(low):
+            parts = [p for p in re.split(f"[{re.escape(GAPS)}]+", m[0]) if p]
+            ends = ([0, 0, 0, *(int(_TABLE[ord(c)]) for c in p)][-3:] for p in parts[:-1])
+            if parts[1:] and all(self.cost[((a * SYMBOLS + b) * SYMBOLS + c) * SYMBOLS] >= -math.log(RARE_END) for a, b, c in ends):
+                return True
+        return False
+
+
+@lru_cache(10_000)
+def _with_gaps(word: str) -> re.Pattern:
+    return re.compile(r"(?<![^\W_])" + f"[{re.escape(GAPS)}]{{0,2}}".join(map(re.escape, word)) + r"(?![^\W_])")
 
 
 def _smallest(text: str) -> np.ndarray:
