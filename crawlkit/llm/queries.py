@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crawlkit.llm import credentials, decontamination, language, licenses, main_text as pages_text, mixing, repeats, sharding, simhash, tables, toxicity, vectors
-from crawlkit.session import shared_base
+from crawlkit.session import new_output_dir
 
 SHARDS = 8
 
@@ -56,9 +56,13 @@ def text_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Likely credentials in every document; the shared folder holds the ledger, so that later runs scan only new texts."""
+    """Likely credentials in every document, from a ledger with one entry for each distinct text.
+
+    Set ``spark.crawlkit.credentialLedger`` to a shared folder to keep the ledger, so that later
+    runs scan only new texts.  Without it each run starts a new one and scans every text.
+    """
     versions = _documents(spark, base_dir).select(F.col("doc_id").alias("path_id"), "text")
-    found = credentials.scan_with_ledger(versions, f"{shared_base(spark)}/credential-ledger")
+    found = credentials.scan_with_ledger(versions, spark.conf.get("spark.crawlkit.credentialLedger", None) or new_output_dir(spark, "credential-ledger"))
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     plain = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
