@@ -37,7 +37,6 @@ LONGEST = 40
 #: Cyrillic letters that look like Latin ones.
 TWINS = str.maketrans("аеіјорсухѕԁ", "aeijopcyxsd")
 GAPS = " ._~-"
-_NO_GAPS = str.maketrans("", "", GAPS)
 _NO_LATIN = str.maketrans("", "", LETTERS)
 #: A gap stands inside a word if at most this share of words ends with the letters before it.
 RARE_END = 0.05
@@ -129,8 +128,8 @@ class Restorer:
         if not low.isascii():
             found |= {t for w in found if not w.isascii() and w.translate(_NO_LATIN) != w and (t := w.translate(TWINS)).isascii()}
         odd = {RUN.sub(r"\1\1\1", w) for w in odd}
-        spaced = {self.decode(m.translate(_NO_GAPS)) for m in SPACED.findall(low)}
-        closed = low.translate(_NO_GAPS) if known else ""
+        spaced = {self.decode(_close(m)) for m in SPACED.findall(low)}
+        closed = _close(low) if known else ""
         cut = {w for w in known if w not in found and w in closed and self._is_cut(w, low)}
         return found | {self.decode(w) for w in odd if w and len(w) <= 3 * LONGEST} | spaced | {w for s in spaced for w in known if w in s} | cut
 
@@ -144,6 +143,12 @@ class Restorer:
         return False
 
 
+def _close(text: str) -> str:
+    for gap in GAPS:
+        text = text.replace(gap, "")
+    return text
+
+
 @lru_cache(10_000)
 def _with_gaps(word: str) -> re.Pattern:
     return re.compile(r"(?<![^\W_])" + f"[{re.escape(GAPS)}]{{0,2}}".join(map(re.escape, word)) + r"(?![^\W_])")
