@@ -103,16 +103,17 @@ def _snapshot_schema() -> StructType:
 
 
 def merge_into_snapshot(spark: SparkSession, existing: DataFrame, incoming: DataFrame, out_dir: str,
-                        host_metrics: bool = True) -> DataFrame:
+                        host_metrics: bool = True, table: str | None = None) -> DataFrame:
     """Upsert ``incoming`` into ``existing`` and write the next snapshot into ``out_dir``.
 
     The snapshot holds every curated column plus ``merge_action``; readers of
     the snapshot select the curated columns, so the extra column costs nothing
     to skip.  Metrics (rows per host and action) are written beside it.  The
     returned frame is read back from the written snapshot, which cuts lineage.
+    ``table`` names the snapshot for a following merge (see :func:`write_snapshot`).
     """
     merged = curate.upsert(existing, incoming)
-    write_snapshot(merged.withColumnRenamed("action", "merge_action"), f"{out_dir}/snapshot")
+    write_snapshot(merged.withColumnRenamed("action", "merge_action"), f"{out_dir}/snapshot", table=table)
     snap = spark.read.schema(_snapshot_schema()).parquet(f"{out_dir}/snapshot")
     if host_metrics:
         curate.merge_metrics(snap.withColumnRenamed("merge_action", "action")).write.parquet(f"{out_dir}/metrics")
@@ -147,7 +148,8 @@ def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     Accepted, keyed and hashed fetches are staged once, partitioned by round,
     so each round reads only its own partition.  Each round merges into the
     previous round's written snapshot, so lineage stays one round deep however
-    many rounds are replayed.
+    many rounds are replayed.  Snapshots are bucketed by key: only the first
+    merge shuffles stored pages, later ones just their round's fetches.
     """
     out = new_output_dir(spark, "multi_round_upsert")
     crawl = _crawl(spark, base_dir)
@@ -156,14 +158,19 @@ def multi_round_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = spark.read.schema(_staged_schema()).parquet(f"{out}/incoming")
     existing = _curated(spark, base_dir)
     counts = []
-    for r in rounds:
-        incoming = staged.filter(F.col("round_id") == r).select(*schemas.CURATED_COLUMNS)
-        snap = merge_into_snapshot(spark, existing, incoming, f"{out}/round={r}", host_metrics=False)
-        counts.append(
-            snap.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(r).cast("int").alias("round_id"), "action", F.col("n").cast("long").alias("n"))
-        )
-        existing = snap.select(*schemas.CURATED_COLUMNS)
+    tables = [f"snapshot_{out.rsplit('/', 1)[-1]}_{i}" for i in range(len(rounds))]
+    try:
+        for r, table in zip(rounds, tables):
+            incoming = staged.filter(F.col("round_id") == r).select(*schemas.CURATED_COLUMNS)
+            snap = merge_into_snapshot(spark, existing, incoming, f"{out}/round={r}", host_metrics=False, table=table)
+            counts.append(
+                snap.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(r).cast("int").alias("round_id"), "action", F.col("n").cast("long").alias("n"))
+            )
+            existing = spark.table(table).select(*schemas.CURATED_COLUMNS)
+    finally:
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
     if not counts:
         return spark.createDataFrame([], "round_id int, action string, n bigint")
     result = counts[0]

@@ -1,4 +1,4 @@
-"""Change feed, page versions, quality checks, link authority, the crawl cycle and silence alarms on small made-up rows."""
+"""Replayed rounds, change feed, page versions, quality checks, link authority, the crawl cycle and silence alarms on small made-up rows."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlkit import schemas
+from crawlkit.operators import curate
 from crawlkit.operators.authority import link_authority
 from crawlkit.plans import cycle, history
+from crawlkit.plans.crawl import multi_round_upsert
 from crawlkit.streaming import jobs
 from crawlkit.streaming.store import BatchTable
 
@@ -37,6 +39,27 @@ def _curated(spark, *rows):
     return spark.createDataFrame(out, schemas.schema("curated_pages"))
 
 
+def test_replayed_rounds_shuffle_their_own_fetches_only(spark, tmp_path, monkeypatch):
+    _curated(spark, _fetch(1, "http://s.test/a", 0, "old", 0), _fetch(2, "http://s.test/b", 9, "b", 0)).write.parquet(
+        f"{tmp_path}/curated_pages.parquet")
+    _crawl(spark, _fetch(3, "http://s.test/a", 1, "new", 1), _fetch(4, "http://s.test/b", 8, "late", 1),
+           _fetch(5, "http://s.test/a", 2, "new", 2), _fetch(6, "http://s.test/c", 2, None, 2),
+           _fetch(7, "http://s.test/c", 3, "c", 3)).write.parquet(f"{tmp_path}/crawl_records.parquet")
+    shuffles, upsert = [], curate.upsert
+
+    def watched(existing, incoming):
+        merged = upsert(existing, incoming)
+        shuffles.append(merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return merged
+
+    monkeypatch.setattr(curate, "upsert", watched)
+    got = {(r["round_id"], r["action"]): r["n"] for r in multi_round_upsert(spark, str(tmp_path)).collect()}
+    assert got == {(1, "updated"): 1, (1, "stale"): 1, (2, "refreshed"): 1, (2, "inserted"): 1, (2, "retained"): 1,
+                   (3, "updated"): 1, (3, "retained"): 2}
+    assert shuffles == [2, 1, 1]  # only the first merge moves the stored pages
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("snapshot_")]
+
+
 def test_feed_rebuilds_the_table_of_any_round_and_adds_no_round_twice(spark, tmp_path):
     curated = _curated(spark, _fetch(1, "http://s.test/a", 0, "old", 0), _fetch(2, "http://s.test/b", 9, "b", 0))
     crawl = _crawl(
